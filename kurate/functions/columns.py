@@ -119,3 +119,8 @@ def _sql(col: Column | str) -> str:
     if isinstance(col, str):
         return f"`{col}`" if "`" not in col and "(" not in col else col
     raise TypeError("pass a column name for SQL-built expressions")
+
+
+def strip_ws(col: Column | str) -> Column:
+    """Trim leading and trailing white space, Unicode spaces included."""
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
