@@ -1,0 +1,92 @@
+"""Per-job incremental state for event-log streams.
+
+Job events arrive in id order per job but not in time order: a row can be up
+to about an hour older than rows of the same job before it, and jobs run
+months apart, so one global watermark would either drop valid rows or keep
+everything. State is therefore kept per job (``applyInPandasWithState``
+keyed by ``job_id``): the job's relevant events, pruned by the job's own
+event-time horizon (``retention`` behind the newest event of the job).
+
+On every micro-batch the job's result is recomputed from its state, compared
+with the result before the batch, and only the differences are emitted:
+new or changed rows, and deletions of rows that no longer belong. The
+``KeyedLog`` sink applies them, so the final table equals the batch
+definition whatever the batch split and arrival order (for rows that are not
+later than ``retention`` within their job).
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from kurate.streaming.sink import DELETED
+
+STATE_SCHEMA = T.StructType([T.StructField("events", T.BinaryType())])
+
+
+def _dump(df: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(df, preserve_index=False)
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, table.schema) as w:
+        w.write_table(table)
+    return sink.getvalue()
+
+
+def _load(blob: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(io.BytesIO(blob)).read_all().to_pandas()
+
+
+def diff_outputs(old: pd.DataFrame, new: pd.DataFrame, keys: list[str], columns: list[str]) -> pd.DataFrame:
+    """Rows of ``new`` that are new or changed, plus deletions for keys of
+    ``old`` that ``new`` no longer has."""
+    order = keys + [c for c in columns if c not in keys]
+    o = {tuple(r[: len(keys)]): r for r in old[order].itertuples(index=False, name=None)} if len(old) else {}
+    n = {tuple(r[: len(keys)]): r for r in new[order].itertuples(index=False, name=None)} if len(new) else {}
+    changed = [r for k, r in n.items() if k not in o or repr(o[k]) != repr(r)]
+    gone = [k for k in o if k not in n]
+    up = pd.DataFrame(changed, columns=order)
+    up[DELETED] = False
+    rows = [up]
+    if gone:
+        dl = pd.DataFrame(gone, columns=keys)
+        for c in order[len(keys):]:
+            dl[c] = None
+        dl[DELETED] = True
+        rows.append(dl)
+    out = pd.concat(rows, ignore_index=True) if len(rows) > 1 else up
+    return out[columns + [DELETED]]
+
+
+def per_job_stream(
+    events: DataFrame,
+    compute: Callable[[pd.DataFrame], pd.DataFrame],
+    prune: Callable[[pd.DataFrame], pd.DataFrame],
+    out_schema: T.StructType,
+    keys: list[str],
+    state_columns: list[str],
+) -> DataFrame:
+    """Run ``compute`` incrementally per job over a stream of pre-projected
+    event rows (``state_columns``, one of them ``event_id``)."""
+    columns = [f.name for f in out_schema.fields]
+    schema = T.StructType(out_schema.fields + [T.StructField(DELETED, T.BooleanType())])
+
+    def fn(key, batches: Iterator[pd.DataFrame], state):
+        old = _load(state.get[0]) if state.exists else pd.DataFrame(columns=state_columns)
+        new = pd.concat([b[state_columns] for b in batches], ignore_index=True)
+        merged = pd.concat([old, new], ignore_index=True) if len(old) else new
+        merged = merged.drop_duplicates("event_id", keep="first").reset_index(drop=True)
+        before = compute(old) if len(old) else pd.DataFrame(columns=columns)
+        after = compute(merged)
+        state.update((_dump(prune(merged).reset_index(drop=True)),))
+        yield diff_outputs(before, after, keys, columns)
+
+    return events.select(*state_columns).groupBy("job_id").applyInPandasWithState(
+        fn, schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )

@@ -1,0 +1,52 @@
+"""An idempotent keyed output for streaming queries.
+
+Each micro-batch writes its rows into its own folder ``batch=<id>`` (replaced
+whole if the batch is re-run after a failure, so a restart neither loses nor
+repeats rows). A row carries the key columns, the value columns and a
+``_deleted`` flag. The current table is the newest row per key that is not
+deleted; with ``merge=True`` each value column takes its newest non-null
+value instead (for producers that send partial updates).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DELETED = "_deleted"
+BATCH = "batch"
+
+
+class KeyedLog:
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, merge: bool = False):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.columns = [f.name for f in schema.fields]
+        self.merge = merge
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` target: replace this batch's folder with its rows."""
+        df.select(*self.columns, DELETED).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id:012d}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table: newest state of every key, deletions applied."""
+        try:
+            raw = spark.read.parquet(self.path)
+        except AnalysisException:
+            # No batch has produced output yet.
+            return spark.createDataFrame([], self.schema)
+        raw = raw.withColumn(BATCH, F.col(BATCH).cast("long"))
+        if self.merge:
+            values = [c for c in self.columns if c not in self.keys]
+            agg = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(BATCH))).alias(c) for c in values]
+            agg.append(F.max_by(F.col(DELETED), F.col(BATCH)).alias(DELETED))
+            cur = raw.groupBy(*self.keys).agg(*agg)
+        else:
+            w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
+            cur = raw.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+        return cur.where(~F.col(DELETED)).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
