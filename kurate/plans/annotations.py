@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurate.operators import annotations as ops
+from kurate.operators import sampling
 from kurate.sources.tables import Tables
 
 
@@ -62,3 +63,7 @@ def orphan_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labels_outside_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.labels_outside_space(t.annotations, t.samples, t.datasets)
+
+
+def random_sample(spark: SparkSession, tables_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    return sampling.random_sample(Tables(spark, tables_dir).samples, n, seed)
