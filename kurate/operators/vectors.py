@@ -309,14 +309,47 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, block_rows: int
     ).join(ds.withColumnRenamed("sample_id", "sample_a"), "sample_a").select("dataset_id", "sample_a", "sample_b", "score")
 
 
-def _hyperplane_term(seed: int, table: int, bit: int):
-    """x_i times the i-th coordinate of a pseudo-random hyperplane normal in [-1, 1]."""
+def _hyperplanes(seed: int, tables: int, bits: int, width: int) -> np.ndarray:
+    """Gaussian hyperplane normals, the same on every executor for a given
+    (seed, width): shape (tables, bits, width)."""
+    return np.random.default_rng([seed, width]).standard_normal((tables, bits, width))
+
+
+def _simhash_fn(seed: int, tables: int):
+    """Per Arrow batch: one matrix product per vector width gives every
+    table's sign bits; each vector is emitted once per table with its cell."""
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            widths = pdf["embedding"].map(len).to_numpy()
+            for width in np.unique(widths):
+                part = pdf[widths == width]
+                m = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+                planes = _hyperplanes(seed, tables, MAX_HASH_BITS, int(width))
+                signs = np.einsum("nw,tbw->tnb", m, planes) > 0
+                h = part["_h"].to_numpy()
+                weights = (1 << np.arange(MAX_HASH_BITS)).astype(np.int64)
+                mask = np.arange(MAX_HASH_BITS)[None, :] < h[:, None]
+                for t in range(tables):
+                    cell = (signs[t] & mask).astype(np.int64) @ weights
+                    out.append(part[["dataset_id", "sample_id", "embedding", "norm"]].assign(_table=t, _cell=cell))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return run
 
-    def term(x: Column, i: Column) -> Column:
-        coord = F.xxhash64(F.lit(seed), F.lit(table), F.lit(bit), i).cast("double") / F.lit(9.223372036854776e18)
-        return x.cast("double") * coord
 
-    return term
+CELL_SCHEMA = T.StructType(
+    [
+        T.StructField("dataset_id", T.LongType()),
+        T.StructField("sample_id", T.LongType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+        T.StructField("norm", T.DoubleType()),
+        T.StructField("_table", T.IntegerType()),
+        T.StructField("_cell", T.LongType()),
+    ]
+)
 
 
 def approx_nearest_neighbours(
@@ -332,32 +365,21 @@ def approx_nearest_neighbours(
     Each of ``tables`` hash tables cuts a dataset into 2^h cells, with h
     chosen so that cells hold about ``cell_rows`` vectors; candidates are the
     vectors sharing a cell in any table, scored exactly with the tile kernel
-    and merged. Datasets with at most ``cell_rows`` vectors get one cell and
-    are searched exactly. Cost per table is about n * cell_rows instead of n^2."""
+    and merged. Datasets with at most ``cell_rows`` vectors are searched
+    exactly. Cost per table is about n * cell_rows instead of n^2; a cell that
+    collects many vectors (copies) is split into blocks like any group."""
     sizes = vectors.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
-    bits = F.greatest(F.lit(0), F.floor(F.log2(F.col("_n") / F.lit(cell_rows)) + 0.5)).cast("int")
-    v = vectors.join(sizes, "dataset_id").withColumn("_h", F.least(bits, F.lit(MAX_HASH_BITS)))
-    # Hyperplane normals are derived from (seed, table, bit, position) by hashing,
-    # so no random state is shipped and every executor draws the same planes.
-    rows = []
-    for t in range(tables):
-        cell = F.lit(0)
-        for bit in range(MAX_HASH_BITS):
-            proj = F.aggregate(
-                F.transform(F.col("embedding"), _hyperplane_term(seed, t, bit)),
-                F.lit(0.0).cast("double"),
-                lambda acc, z: acc + z,
-            )
-            cell = cell + F.when((F.lit(bit) < F.col("_h")) & (proj > 0), F.lit(1 << bit)).otherwise(F.lit(0))
-        rows.append(v.select("dataset_id", "sample_id", "embedding", "norm", F.lit(t).alias("_table"), cell.alias("_cell")))
-    cells = rows[0]
-    for r in rows[1:]:
-        cells = cells.unionByName(r)
-    single = cells.where(F.col("_table") == 0).join(sizes, "dataset_id").where(F.col("_n") <= cell_rows)
-    multi = cells.join(sizes.where(F.col("_n") > cell_rows), "dataset_id", "left_semi")
-    cand = all_pairs_topk(single.drop("_n"), k, group_cols=["dataset_id", "_table", "_cell"], block_rows=block_rows)
-    cand = cand.unionByName(
-        all_pairs_topk(multi, k, group_cols=["dataset_id", "_table", "_cell"], block_rows=block_rows)
+    v = vectors.select("dataset_id", "sample_id", "embedding", "norm").join(sizes, "dataset_id")
+    small = v.where(F.col("_n") <= cell_rows).drop("_n")
+    bits = F.greatest(F.lit(1), F.floor(F.log2(F.col("_n") / F.lit(cell_rows)) + 0.5)).cast("int")
+    big = (
+        v.where(F.col("_n") > cell_rows)
+        .withColumn("_h", F.least(bits, F.lit(MAX_HASH_BITS)))
+        .drop("_n")
+        .mapInPandas(_simhash_fn(seed, tables), CELL_SCHEMA)
+    )
+    cand = all_pairs_topk(small, k, block_rows=block_rows).unionByName(
+        all_pairs_topk(big, k, group_cols=["dataset_id", "_table", "_cell"], block_rows=block_rows)
     )
     return rank_candidates(cand, k)
 
