@@ -77,29 +77,31 @@ def metadata_values(samples: DataFrame) -> DataFrame:
 
 def metadata_profile(samples: DataFrame) -> DataFrame:
     """Per (dataset, key): single type or 'mixed', null count, distinct
-    non-null values (type-aware), up to five examples, numeric range."""
+    non-null values (type-aware), up to five examples, numeric range.
+
+    Every document is parsed once; one map-side-combined aggregate of
+    distinct (dataset, key, type, value) feeds all the statistics."""
     v = metadata_values(samples)
-    per_key = v.groupBy("dataset_id", "key").agg(
-        F.count_if(F.col("type").isNull()).alias("null_count"),
+    distinct_vals = v.groupBy("dataset_id", "key", "type", "canon").agg(
+        F.count(F.lit(1)).alias("n"), F.min("json").alias("json"), F.min("num").alias("num")
+    )
+    per_key = distinct_vals.groupBy("dataset_id", "key").agg(
+        F.sum(F.when(F.col("type").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
+        F.count_if(F.col("type").isNotNull()).alias("n_unique"),
         F.countDistinct("type").alias("_n_types"),
         F.max("type").alias("_one_type"),
         F.min("num").alias("_min"),
         F.max("num").alias("_max"),
     )
-    distinct_vals = (
-        v.where(F.col("type").isNotNull())
-        .groupBy("dataset_id", "key", "type", "canon")
-        .agg(F.min("json").alias("json"))
-    )
-    n_unique = distinct_vals.groupBy("dataset_id", "key").agg(F.count(F.lit(1)).alias("n_unique"))
     w = Window.partitionBy("dataset_id", "key").orderBy("type", "canon")
     examples = (
-        distinct_vals.withColumn("_r", F.row_number().over(w))
+        distinct_vals.where(F.col("type").isNotNull())
+        .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") <= 5)
         .groupBy("dataset_id", "key")
         .agg(F.sort_array(F.collect_list(F.struct("_r", "json"))).alias("_ex"))
     )
-    out = per_key.join(n_unique, ["dataset_id", "key"], "left").join(examples, ["dataset_id", "key"], "left")
+    out = per_key.join(examples, ["dataset_id", "key"], "left")
     typ = F.when(F.col("_n_types") == 1, F.col("_one_type")).otherwise(F.lit("mixed"))
     numeric = typ.isin("int", "float")
     return out.select(
@@ -107,7 +109,7 @@ def metadata_profile(samples: DataFrame) -> DataFrame:
         "key",
         typ.alias("type"),
         F.col("null_count").cast("long").alias("null_count"),
-        F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"),
+        F.col("n_unique").cast("long").alias("n_unique"),
         F.when(numeric, F.col("_min")).alias("min_value"),
         F.when(numeric, F.col("_max")).alias("max_value"),
         F.coalesce(F.transform("_ex", lambda e: e["json"]), F.array().cast("array<string>")).alias("sample_values"),

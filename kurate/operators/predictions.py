@@ -144,3 +144,21 @@ SELECT p.job_id, p.prediction_id, s.ls_task_id AS task_id,
   p.confidence AS score
 FROM predictions p LEFT JOIN samples s ON s.sample_id = p.sample_id WHERE p.job_id IS NOT NULL
 """
+
+
+def collection_predictions(items: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Predictions of each collection through its item table, oldest first
+    (position by created_at, then prediction_id)."""
+    x = items.select("collection_id", "prediction_id").join(predictions, "prediction_id", "inner")
+    w = Window.partitionBy("collection_id").orderBy("created_at", "prediction_id")
+    return x.withColumn("position", F.row_number().over(w))
+
+
+def worker_result_join(selected: DataFrame, results: DataFrame) -> DataFrame:
+    """Selected (job_id, sample_id) rows with the worker's result; a sample
+    without a result gets the error 'missing worker result'."""
+    r = results.withColumn("_has_result", F.lit(True))
+    x = selected.join(r, ["job_id", "sample_id"], "left")
+    return x.withColumn(
+        "error", F.coalesce(F.col("error"), F.when(F.col("_has_result").isNull(), F.lit("missing worker result")))
+    ).drop("_has_result")

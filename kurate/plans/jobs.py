@@ -64,3 +64,9 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_log_lines(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     return ev.last_log_lines(Tables(spark, tables_dir).job_events, n)
+
+
+def events_page(spark: SparkSession, tables_dir: str, offset: int = 0, limit: int = 50) -> DataFrame:
+    from kurate.operators.listing import events_page as page
+
+    return page(Tables(spark, tables_dir).job_events, offset, limit)

@@ -4,7 +4,7 @@ DuckDB over the same Parquet tables."""
 import pytest
 
 from kurate.operators import annotations as ann
-from kurate.operators import checks, events, jobs, metadata, models, predictions, review, vectors
+from kurate.operators import checks, events, jobs, listing, metadata, models, predictions, review, vectors
 from kurate.plans import annotations as p_ann
 from kurate.plans import checks as p_checks
 from kurate.plans import events as p_events
@@ -64,6 +64,8 @@ CASES = [
     (p_events.terminal_status, events.TERMINAL_STATUS_SQL),
     (p_events.progress_totals, events.PROGRESS_TOTALS_SQL),
     (p_events.notify_rows, events.NOTIFY_ROWS_SQL),
+    (p_models.qa_pairs, models.QA_PAIRS_SQL),
+    (p_jobs.events_page, listing.EVENTS_PAGE_SQL),
 ]
 
 
