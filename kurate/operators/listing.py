@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kurate.functions.columns import attach_scalar
+from kurate.functions.ordered import ordered_scan
 
 
 def list_page(df: DataFrame, order: list[Column], offset: int = 0, limit: int = 100) -> DataFrame:
@@ -71,9 +72,10 @@ def events_page(job_events: DataFrame, offset: int = 0, limit: int = 50) -> Data
     from kurate.operators.events import distinct_events
 
     e = distinct_events(job_events)
-    w = Window.partitionBy("job_id").orderBy("event_id")
     totals = e.groupBy("job_id").agg(F.count(F.lit(1)).alias("total"))
-    page = e.withColumn("position", (F.row_number().over(w) - 1).cast("long")).where(
+    page = ordered_scan(e, "job_id", ["event_id"], row_number="_rn").withColumn(
+        "position", (F.col("_rn") - 1).cast("long")
+    ).where(
         (F.col("position") >= offset) & (F.col("position") < offset + limit)
     )
     return page.join(totals, "job_id").select("job_id", "position", "event_id", "ts", "level", "message", "total")

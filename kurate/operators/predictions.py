@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kurate.functions.ordered import ordered_scan
 from kurate.operators.annotations import latest_annotation
 
 
@@ -36,9 +37,11 @@ def predictions_by_sample(predictions: DataFrame, model_version: str | None = No
     p = predictions
     if model_version is not None:
         p = p.where(F.col("model_version") == model_version)
-    w = Window.partitionBy("sample_id").orderBy(F.col("created_at").desc(), F.col("prediction_id").desc())
-    return p.select(
-        "sample_id", F.row_number().over(w).alias("position"), "prediction_id", "model_id", "model_version",
+    # Newest first: scan ascending on negated time and id.
+    p = p.withColumn("_t", -F.unix_micros("created_at")).withColumn("_i", -F.col("prediction_id"))
+    x = ordered_scan(p, "sample_id", ["_t", "_i"], row_number="position")
+    return x.select(
+        "sample_id", F.col("position").cast("int"), "prediction_id", "model_id", "model_version",
         "predicted_label", "confidence", "error", "created_at",
     )
 
