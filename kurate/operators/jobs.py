@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kurate.functions.columns import json_entries, safe_count
+from kurate.functions.columns import safe_count
+from kurate.functions.ordered import ordered_scan
 
 JOB_STATUSES = ("queued", "running", "completed", "failed", "cancelled")
 
@@ -240,9 +241,15 @@ def model_catalog(artifacts: DataFrame, jobs: DataFrame, datasets: DataFrame,
     for col, val in (("org_id", org_id), ("dataset_id", dataset_id), ("job_id", job_id)):
         if val is not None:
             x = x.where(F.col(col) == val)
-    w = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("artifact_id").desc())
+    # Newest first, nulls last, as an ascending scan over one catalogue key
+    # (cut into segments when the catalogue is large).
+    never = F.lit(9_223_372_036_854_775_807)
+    x = x.withColumn("_all", F.lit(0)).withColumn(
+        "_t", F.when(F.col("created_at").isNull(), never).otherwise(-F.unix_micros("created_at"))
+    ).withColumn("_i", -F.col("artifact_id"))
+    x = ordered_scan(x, "_all", ["_t", "_i"], row_number="rank")
     return x.select(
-        "artifact_id", F.row_number().over(w).cast("long").alias("rank"), "job_id", "org_id", "dataset_id",
+        "artifact_id", F.col("rank").cast("long").alias("rank"), "job_id", "org_id", "dataset_id",
         "dataset_name", "preset_id", F.col("preset_id").alias("preset_name"), "uri", "name", "file_size",
         "file_hash", "format", "created_at",
     )
