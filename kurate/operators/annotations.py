@@ -163,7 +163,9 @@ def sample_page(
         raise ValueError("offset and limit must not be negative")
     limit = min(limit, 200)
     s = samples.where(F.col("dataset_id") == dataset_id)
-    rows = samples_with_labels(s, annotations, label_filter)
+    # Only this dataset's annotations take part in the latest-label step.
+    a = annotations.join(s.select("sample_id"), "sample_id", "left_semi")
+    rows = samples_with_labels(s, a, label_filter)
     if order_by == "label":
         order = [F.col("label").asc_nulls_last(), F.col("sample_id").asc(), F.col("annotation_id").asc_nulls_first()]
     elif order_by == "created_at":
