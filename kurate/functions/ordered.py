@@ -3,8 +3,8 @@
 A window ``PARTITION BY key ORDER BY ...`` puts every row of a key in one
 task; if one job or sample holds a third of all rows, that task does a third
 of the work. Here a key with more than ``segment_rows`` rows is cut into
-contiguous segments at approximate quantiles of its first order column (rows
-with equal values stay together), and the window runs per (key, segment).
+contiguous ranges of its first order column (rows with equal values stay
+together), and the window runs per (key, segment).
 A small table with one row per segment (count, sums, first and last values)
 then supplies the offsets and the neighbours across segment boundaries.
 Segments are derived from the data, so a re-executed task sees the same ones.
@@ -18,28 +18,30 @@ from pyspark.sql import functions as F
 SEGMENT = "_seg"
 
 
-# Rows per key above which the key is cut into segments, and the number of
-# quantile cuts used for such a key.
+# Rows per key above which the key is cut into segments (about this many
+# rows per segment).
 DEFAULT_SEGMENT_ROWS = 1_000_000
-SEGMENT_CUTS = 255
 
 
 def _segments(df: DataFrame, key: str, first: str, segment_rows: int) -> DataFrame:
-    """``df`` with a segment number: 0 for ordinary keys; for large keys the
-    count of quantile boundaries below the row's first order value."""
-    fractions = [i / (SEGMENT_CUTS + 1) for i in range(1, SEGMENT_CUTS + 1)]
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
-    hot = counts.where(F.col("_cnt") > segment_rows).select(key)
-    bounds = (
-        df.join(hot, key, "left_semi")
-        .groupBy(key)
-        .agg(F.array_distinct(F.percentile_approx(first, fractions, 10_000)).alias("_bounds"))
+    """``df`` with a segment number: keys up to ``segment_rows`` rows keep
+    segment 0; larger keys are cut into ceil(rows / segment_rows) equal-width
+    ranges of their first order column (one min/max/count aggregate per key,
+    combined map-side). Equal values share a segment."""
+    v = F.col(first)
+    if dict(df.dtypes)[first] in ("timestamp", "timestamp_ntz"):
+        v = F.unix_micros(F.col(first).cast("timestamp"))
+    x = df.withColumn("_v", v.cast("double"))
+    stats = x.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    ).where(F.col("_cnt") > segment_rows)
+    parts = F.ceil(F.col("_cnt") / F.lit(segment_rows))
+    stats = stats.select(key, "_lo", (F.col("_hi") - F.col("_lo")).alias("_span"), parts.alias("_parts"))
+    x = x.join(stats, key, "left")
+    seg = F.when(F.col("_parts").isNull() | (F.col("_span") <= 0), F.lit(0)).otherwise(
+        F.least(F.floor((F.col("_v") - F.col("_lo")) * F.col("_parts") / F.col("_span")), F.col("_parts") - 1)
     )
-    x = df.join(bounds, key, "left")
-    seg = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_bounds", lambda b: b < F.col(first)))
-    )
-    return x.withColumn(SEGMENT, seg.cast("int")).drop("_bounds")
+    return x.withColumn(SEGMENT, seg.cast("int")).drop("_v", "_lo", "_span", "_parts")
 
 
 def ordered_scan(
