@@ -178,6 +178,14 @@ def _tile_fn(k: int, threshold: float | None):
     return run
 
 
+def compute_partitions(df: DataFrame) -> int:
+    """Task count for compute-heavy grouped steps: a few tasks per core.
+
+    Shuffles feeding matrix products are small in bytes but long in CPU, so
+    they are not left to byte-based coalescing."""
+    return max(8, df.sparkSession.sparkContext.defaultParallelism * 4)
+
+
 def _blocked(vectors: DataFrame, group_cols: list[str], block_rows: int) -> DataFrame:
     """Attach a block number per group: blocks of about ``block_rows`` rows,
     assigned by hashing the sample id."""
@@ -215,7 +223,9 @@ def all_pairs_topk(
     # The diagonal tile holds each vector once, on the left.
     rep = rep.where(~((F.col("_ti") == F.col("_tj")) & (F.col("_side") == 1)))
     rep = rep.withColumn("_both", F.col("_ti") != F.col("_tj")).withColumn("_diag", F.col("_ti") == F.col("_tj"))
-    return rep.groupBy(*group_cols, "_ti", "_tj").applyInPandas(_tile_fn(k or 1, threshold), PAIR_SCHEMA)
+    tiles = [*group_cols, "_ti", "_tj"]
+    rep = rep.repartition(compute_partitions(rep), *tiles)
+    return rep.groupBy(*tiles).applyInPandas(_tile_fn(k or 1, threshold), PAIR_SCHEMA)
 
 
 def query_topk(
@@ -240,7 +250,9 @@ def query_topk(
         F.lit(1).alias("_side"),
     )
     rep = left.unionByName(right).withColumn("_both", F.lit(False)).withColumn("_diag", F.lit(False))
-    return rep.groupBy(*group_cols, "_ti", "_tj").applyInPandas(_tile_fn(k, None), PAIR_SCHEMA)
+    tiles = [*group_cols, "_ti", "_tj"]
+    rep = rep.repartition(compute_partitions(rep), *tiles)
+    return rep.groupBy(*tiles).applyInPandas(_tile_fn(k, None), PAIR_SCHEMA)
 
 
 def rank_candidates(candidates: DataFrame, k: int, key: str = "sample_id", distinct: bool = True) -> DataFrame:
