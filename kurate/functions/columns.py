@@ -124,3 +124,24 @@ def _sql(col: Column | str) -> str:
 def strip_ws(col: Column | str) -> Column:
     """Trim leading and trailing white space, Unicode spaces included."""
     return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
+
+
+def parse_iso_timestamp(col: Column | str) -> Column:
+    """ISO-8601 text (with 'Z' or an offset, optional fraction) as a
+    timestamp; null when it does not parse."""
+    c = F.regexp_replace(_c(col), "Z$", "+00:00")
+    return F.coalesce(
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
+    )
+
+
+def compact_timestamp(col: Column | str) -> Column:
+    """Timestamp as ``yyyyMMddHHmmss`` in the session time zone (UTC)."""
+    return F.date_format(_c(col), "yyyyMMddHHmmss")
+
+
+def first_resolved(candidates: list[Column]) -> Column:
+    """The first adapter result that is not null (ordered adapter list)."""
+    return F.coalesce(*candidates)

@@ -165,3 +165,20 @@ def worker_result_join(selected: DataFrame, results: DataFrame) -> DataFrame:
     return x.withColumn(
         "error", F.coalesce(F.col("error"), F.when(F.col("_has_result").isNull(), F.lit("missing worker result")))
     ).drop("_has_result")
+
+
+def predictions_by_job(predictions: DataFrame) -> DataFrame:
+    """Predictions of every job, oldest first (position by created_at, then id)."""
+    p = predictions.where(F.col("job_id").isNotNull())
+    x = ordered_scan(p.withColumn("_t", F.unix_micros("created_at")), "job_id", ["_t", "prediction_id"],
+                     row_number="position")
+    return x.drop("_t")
+
+
+def list_collections(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Collections of each dataset newest first, each with its prediction ids."""
+    ids = items.groupBy("collection_id").agg(F.array_sort(F.collect_list("prediction_id")).alias("prediction_ids"))
+    x = headers.join(ids, "collection_id", "left")
+    w = Window.partitionBy("dataset_id").orderBy(F.col("created_at").desc(), F.col("collection_id").desc())
+    return x.withColumn("rank", F.row_number().over(w)).withColumn(
+        "prediction_ids", F.coalesce("prediction_ids", F.array().cast("array<bigint>")))

@@ -116,3 +116,28 @@ def encode_image(data: bytes) -> list[float] | None:
     v = (small / 255.0).reshape(-1)
     n = float(np.sqrt((v * v).sum()))
     return (v / n).tolist() if n > 0 else v.tolist()
+
+
+def read_image_embeddings(spark, path: str, glob: str | None = None):
+    """Embed image files under ``path``: (path, embedding, error), one row per
+    file, read with the ``binaryFile`` source and encoded per Arrow batch."""
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    r = spark.read.format("binaryFile")
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    files = r.load(path).select("path", "content")
+    schema = T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+        T.StructField("error", T.StringType()),
+    ])
+
+    def run(batches):
+        for pdf in batches:
+            vecs = [encode_image(bytes(b)) if b is not None else None for b in pdf["content"]]
+            yield pd.DataFrame({"path": pdf["path"], "embedding": vecs,
+                                "error": [None if v is not None else "unreadable image" for v in vecs]})
+
+    return files.mapInPandas(run, schema)

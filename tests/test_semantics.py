@@ -176,6 +176,7 @@ def test_uri_resolution_rules(spark):
 
 
 def test_import_qa_upload_line_rules(spark):
+    # An upload file made up for the test, with broken and incomplete lines.
     content = "\n".join([
         '{"image_uri": "s3://a.jpg", "question": "q1", "answer": 3}',
         "",
@@ -199,6 +200,7 @@ def test_import_qa_upload_line_rules(spark):
 
 
 def test_import_sample_upload_items_and_errors(spark):
+    # Upload files made up for the test: one mixed array, one cut off, one for a missing dataset.
     good = json.dumps([{"image_uris": ["a"], "metadata": {"k": 1}, "label": 7}, "not-an-object",
                        {"image_uris": "x", "metadata": [1]}, {"label": None}])
     schema = "upload_id bigint, dataset_id bigint, kind string, file_name string, content string, uploaded_at timestamp"
