@@ -33,6 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
+        # Set with SparkContext.setCheckpointDir (it creates a sub-folder).
         value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
