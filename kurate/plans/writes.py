@@ -47,7 +47,9 @@ def publish_predictions(spark: SparkSession, tables_dir: str, out_dir: str, run_
     t = Tables(spark, tables_dir)
     records = models.training_records(t.datasets, t.samples, t.annotations)
     protos = models.train_prototypes(t.datasets, records, t.sample_features)
-    rows = models.run_prediction(t.jobs, t.datasets, t.samples, t.sample_features, protos)
+    # Three outputs read the scored rows: materialise them once in the shared
+    # checkpoint folder, which also cuts the lineage a lost executor replays.
+    rows = models.run_prediction(t.jobs, t.datasets, t.samples, t.sample_features, protos).checkpoint()
     ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
     jobs = t.jobs.select("job_id", "org_id")
     preds = rows.join(jobs, "job_id").select(
@@ -90,7 +92,7 @@ def write_models(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
     """One model document per classification dataset (labels sorted, one
     prototype per label) and its training metrics beside it."""
     t = Tables(spark, tables_dir)
-    records = models.training_records(t.datasets, t.samples, t.annotations)
+    records = models.training_records(t.datasets, t.samples, t.annotations).checkpoint()
     protos = models.train_prototypes(t.datasets, records, t.sample_features)
     doc = protos.groupBy("dataset_id").agg(
         F.array_sort(F.collect_list("label")).alias("labels"),
@@ -112,12 +114,12 @@ def import_uploads(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     labelled items); rejected lines and unparsable uploads go to quarantine.
     Returns imported and failed counts per upload."""
     t = Tables(spark, tables_dir)
-    qa = uploads.import_qa_upload(t.upload_files, t.datasets)
+    qa = uploads.import_qa_upload(t.upload_files, t.datasets).checkpoint()
     qa_samples = uploads.qa_samples(qa).select(
         derived_id(F.col("upload_id"), F.col("line_no"), salt="upload-sample").alias("sample_id"), "dataset_id",
         "image_uris", "metadata", "upload_id",
     )
-    items = uploads.import_sample_upload(t.upload_files, t.datasets)
+    items = uploads.import_sample_upload(t.upload_files, t.datasets).checkpoint()
     good = items.where(F.col("error").isNull())
     item_samples = good.select(
         derived_id(F.col("upload_id"), F.col("item_index"), salt="upload-sample").alias("sample_id"), "dataset_id",
@@ -151,7 +153,7 @@ def store_review(spark: SparkSession, items: DataFrame, tables_dir: str, out_dir
     """Append the annotations and annotation versions of reviewed items, one
     partition per review; a rerun of the same review writes the same rows."""
     t = Tables(spark, tables_dir)
-    saved = review.save_review(items, t.samples)
+    saved = review.save_review(items, t.samples).checkpoint()
     ts = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
     ann = saved.select("annotation_id", "sample_id", "label", F.lit("review").alias("created_by"), ts.alias("created_at"),
                        "review_key")
