@@ -66,24 +66,19 @@ def annotation_stats(datasets: DataFrame, samples: DataFrame, annotations: DataF
     Counts are over the listing rows, so tied latest annotations count twice,
     as the platform's counters do."""
     base = _labelled_base(samples.select("sample_id", "dataset_id"), annotations)
-    totals = base.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("total_samples"),
-        F.count("label").alias("annotated_samples"),
+    # One pass over the listing rows; totals and label maps come from the
+    # small (dataset, label) result.
+    per_label = base.groupBy("dataset_id", "label").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_label.groupBy("dataset_id").agg(
+        F.sum("n").alias("total_samples"),
+        F.sum(F.when(F.col("label").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("annotated_samples"),
+        F.map_from_entries(
+            F.filter(F.collect_list(F.struct("label", "n")), lambda e: e["label"].isNotNull())
+        ).alias("label_counts"),
     )
-    per_label = (
-        base.where(F.col("label").isNotNull())
-        .groupBy("dataset_id", "label")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("dataset_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("label_counts"))
-    )
-    out = (
-        datasets.select("dataset_id", "name", "task_type")
-        .join(totals, "dataset_id", "left")
-        .join(per_label, "dataset_id", "left")
-    )
-    total = F.coalesce(F.col("total_samples"), F.lit(0).cast("long"))
-    annotated = F.coalesce(F.col("annotated_samples"), F.lit(0).cast("long"))
+    out = datasets.select("dataset_id", "name", "task_type").join(totals, "dataset_id", "left")
+    total = F.coalesce(F.col("total_samples"), F.lit(0)).cast("long")
+    annotated = F.coalesce(F.col("annotated_samples"), F.lit(0)).cast("long")
     return out.select(
         "dataset_id",
         "name",
