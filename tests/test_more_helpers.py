@@ -76,3 +76,20 @@ def test_prototype_trainer_plugin(spark, sf0001):
     rec = models.training_records(t.datasets, t.samples, t.annotations)
     model, metrics = models.PrototypeTrainer().train(t.datasets, rec, t.sample_features)
     assert model.count() > 0 and metrics.count() > 0
+
+
+def test_trained_model_metadata_overlay(spark):
+    import json
+
+    art = spark.createDataFrame(
+        [(1, 10, "model", json.dumps({"framework": "pytorch", "label_space": ["x"], "task_types": ["vqa"]})),
+         (2, 99, "MODEL", "not json")],
+        "artifact_id bigint, job_id bigint, kind string, metadata string",
+    )
+    jobs = spark.createDataFrame([(10, 5)], "job_id bigint, dataset_id bigint")
+    ds = spark.createDataFrame([(5, "image_classification", "classification", ["a", "b"])],
+                               "dataset_id bigint, dataset_type string, task_type string, label_space array<string>")
+    r = {x.artifact_id: x.metadata for x in checks.trained_model_metadata(art, jobs, ds).collect()}
+    assert r[1]["framework"] == "pytorch" and json.loads(r[1]["label_space"]) == ["a", "b"]
+    assert json.loads(r[1]["task_types"]) == ["classification"]
+    assert r[2] == {}
