@@ -85,7 +85,9 @@ def per_job_stream(
         before = compute(old) if len(old) else pd.DataFrame(columns=columns)
         after = compute(merged)
         state.update((_dump(prune(merged).reset_index(drop=True)),))
-        yield diff_outputs(before, after, keys, columns)
+        changes = diff_outputs(before, after, keys, columns)
+        if len(changes):
+            yield changes
 
     return events.select(*state_columns).groupBy("job_id").applyInPandasWithState(
         fn, schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
