@@ -401,7 +401,7 @@ def coverage_buckets(vectors: DataFrame, current_labels: DataFrame, top: int = 5
     dominant current label and a review hint; the ``top`` largest buckets."""
     b = vectors.select(
         "dataset_id", "sample_id",
-        F.concat(F.lit("c"), F.floor(F.abs(F.element_at("embedding", 1)) * 10).cast("long").cast("string")).alias("bucket"),
+        F.concat(F.lit("c"), F.floor(F.abs(F.element_at("embedding", 1).cast("double")) * 10).cast("long").cast("string")).alias("bucket"),
     )
     lab = current_labels.select("sample_id", F.when(F.col("label") != "", F.col("label")).alias("label"))
     x = b.join(lab, "sample_id", "left")
