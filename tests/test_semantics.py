@@ -417,3 +417,49 @@ def test_upsert_is_idempotent(spark):
     assert r[1].embed_model == "v2" and len(r[2].embedding) == 2 and r[3].embed_model == "b"
     assert sorted(vectors.upsert_sample_features(once).collect()) == sorted(once.collect())
     assert sorted(vectors.upsert_sample_features(f.unionByName(once)).collect()) == sorted(once.collect())
+
+
+def test_prototype_accuracy_on_embedding_table(spark, sf001):
+    # One classification dataset built from the embeddings table: every
+    # vector is a labelled record; training and scoring use all of them.
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    labels = [str(i) for i in range(10)]
+    d = spark.createDataFrame([(1, 1, "e", "image_classification", "classification", labels, None, False, None, 64, None, T0)],
+                              DS_SCHEMA)
+    rec = emb.select(F.lit(1).cast("long").alias("dataset_id"), F.col("vec_id").alias("sample_id"),
+                     F.lit("classification").alias("task_type"), F.lit("x").alias("image_uri"), F.lit("").alias("question"),
+                     F.lit(None).cast("string").alias("answer"), F.col("label").cast("string").alias("label"))
+    feats = emb.select(F.col("vec_id").alias("sample_id"), "embedding", F.lit("m").alias("embed_model"),
+                       F.lit(T0).cast("timestamp").alias("computed_at"))
+    protos = models.train_prototypes(d, rec, feats)
+    rows = rec.select("sample_id", "dataset_id", "label").join(
+        feats.select("sample_id", F.col("embedding").alias("vector")), "sample_id")
+    scored = models.score_vectors(rows.select("sample_id", "dataset_id", "vector"), protos)
+    joined = scored.join(rows.select("sample_id", F.col("label").alias("truth")), "sample_id")
+    n = joined.count()
+    acc = joined.where(F.col("label") == F.col("truth")).count() / n
+    assert n == 500 and abs(acc - 0.408) < 1e-9
+
+
+def test_coverage_bucket_sizes_on_embedding_table(spark, sf001):
+    # The embeddings table as one dataset of vectors without labels.
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    v = emb.select(F.lit(1).cast("long").alias("dataset_id"), F.col("vec_id").alias("sample_id"), "embedding",
+                   vectors.vector_norm(F.col("embedding")).alias("norm"))
+    none = spark.createDataFrame([], "sample_id bigint, label string")
+    sizes = {r.bucket: r.size for r in vectors.coverage_buckets(v, none).collect()}
+    assert sizes == {"c0": 291, "c1": 150, "c2": 50, "c3": 9}
+
+
+def test_listing_with_ties_on_customer_orders(spark, sf001):
+    # Customers as samples and their urgent orders as annotation history:
+    # orders of one customer on the same day are tied latest annotations.
+    c = spark.read.parquet(f"{sf001}/customer.parquet")
+    o = spark.read.parquet(f"{sf001}/orders.parquet").where(F.col("o_orderpriority") == "1-URGENT")
+    s = c.select(F.col("c_custkey").alias("sample_id"), F.lit(1).cast("long").alias("dataset_id"),
+                 F.array().cast("array<string>").alias("image_uris"), F.lit(T0).cast("timestamp").alias("created_at"))
+    a = o.select(F.col("o_orderkey").alias("annotation_id"), F.col("o_custkey").alias("sample_id"),
+                 F.col("o_orderstatus").alias("label"), F.col("o_orderpriority").alias("created_by"),
+                 F.col("o_orderdate").cast("timestamp").alias("created_at"))
+    rows = ann.samples_with_labels(s, a)
+    assert rows.count() == 1502 and rows.where(F.col("label").isNotNull()).count() == 1299
