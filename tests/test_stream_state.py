@@ -1,0 +1,53 @@
+"""Per-job stream state driven batch by batch in pandas, with state limits
+small enough that compaction happens."""
+
+import numpy as np
+import pandas as pd
+
+from kurate.streaming import events as se
+from kurate.streaming.jobstate import diff_outputs
+
+
+def _drive(batches, compute, prune, keys, columns):
+    """Apply the per-job cycle (merge, recompute, diff, prune) and the keyed
+    log (newest row per key wins) to a sequence of batches of one job."""
+    state = None
+    table = {}
+    for new in batches:
+        old = state if state is not None else new.iloc[0:0]
+        merged = pd.concat([old, new], ignore_index=True).drop_duplicates("event_id", keep="first")
+        before = compute(old) if len(old) else pd.DataFrame(columns=columns)
+        after = compute(merged)
+        for r in diff_outputs(before, after, keys, columns).to_dict("records"):
+            k = tuple(r[c] for c in keys)
+            if r["_deleted"]:
+                table.pop(k, None)
+            else:
+                table[k] = r
+        state = prune(merged).reset_index(drop=True)
+    return table
+
+
+def test_tail_positions_survive_compaction(monkeypatch):
+    monkeypatch.setattr(se, "TAIL_CONTENT_ROWS", 5)
+    ids = np.arange(1, 41)
+    rows = pd.DataFrame({"event_id": ids, "job_id": 7, "ts": pd.Timestamp("2025-01-01") + pd.to_timedelta(ids, "s"),
+                         "level": "info", "message": "m", "payload": "{}", "_base": pd.array([None] * 40, dtype="Int64")})
+    batches = [rows.iloc[i:i + 6] for i in range(0, 40, 6)]
+    batches.insert(3, rows.iloc[[2, 3]])  # redelivered copies of events already folded away
+    cols = [f.name for f in se.TAIL_SCHEMA.fields]
+    table = _drive(batches, se.tail_events_frame, se._tail_prune, ["event_id"], cols)
+    assert sorted((k[0], v["position"]) for k, v in table.items()) == [(i, i) for i in range(1, 41)]
+
+
+def test_state_changes_with_late_rows_inside_horizon():
+    ts = pd.Timestamp("2025-01-01")
+    rows = pd.DataFrame({"job_id": 1, "event_id": np.arange(1, 9),
+                         "ts": [ts + pd.Timedelta(minutes=m) for m in (0, 10, 20, 30, 5, 40, 50, 25)],
+                         "state": ["A", "B", "B", "C", "A", "C", "D", "C"]})
+    batches = [rows.iloc[:4], rows.iloc[4:6], rows.iloc[6:]]
+    cols = [f.name for f in se.STATE_CHANGES_SCHEMA.fields]
+    table = _drive(batches, se.state_changes_frame, lambda d: d[se._before_cutoff_anchor(d, se.DEFAULT_RETENTION)],
+                   ["event_id"], cols)
+    want = se.state_changes_frame(rows)
+    assert sorted(k[0] for k in table) == sorted(want["event_id"].tolist())
