@@ -25,7 +25,7 @@ ENCODED_SCHEMA = T.StructType(
 
 def inline_bytes(uri: Column) -> Column:
     """Bytes of a ``data:`` URI (lenient base64), null for other schemes."""
-    payload = F.regexp_replace(F.expr("substr(uri, instr(uri, ',') + 1)"), "[^A-Za-z0-9+/=]", "")
+    payload = F.regexp_replace(F.substr(uri, F.instr(uri, ",") + 1), "[^A-Za-z0-9+/=]", "")
     return F.when(uri.startswith("data:") & (F.instr(uri, ",") > 0), F.try_to_binary(payload, F.lit("base64")))
 
 

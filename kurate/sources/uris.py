@@ -41,8 +41,8 @@ def uri_resolution(samples: DataFrame, allowed_origin: str | None = None) -> Dat
     is_data = uri.startswith("data:")
     is_store = uri.startswith("s3://") | uri.startswith("memory://")
     has_comma = F.instr(uri, ",") > 0
-    payload = F.expr("substr(uri, instr(uri, ',') + 1)")
-    mime_part = F.substring_index(F.expr("substr(substring_index(uri, ',', 1), 6)"), ";", 1)
+    payload = F.substr(uri, F.instr(uri, ",") + 1)
+    mime_part = F.substring_index(F.substr(F.substring_index(uri, ",", 1), F.lit(6)), ";", 1)
     data_len = F.when(has_comma, base64_decoded_length(payload))
     kind = F.when(is_http, "http").when(is_data, "data").when(is_store, "storage").otherwise("unsupported")
     http_ok = F.lit(allowed_origin is not None) & uri.startswith(F.lit(allowed_origin or ""))
