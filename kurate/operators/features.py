@@ -6,12 +6,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kurate.operators.vectors import embedding_candidates, upsert_sample_features
 from kurate.sources.images import encode_image
+from kurate.sources.uris import data_uri_bytes
 
 ENCODED_SCHEMA = T.StructType(
     [
@@ -23,12 +24,6 @@ ENCODED_SCHEMA = T.StructType(
 )
 
 
-def inline_bytes(uri: Column) -> Column:
-    """Bytes of a ``data:`` URI (lenient base64), null for other schemes."""
-    payload = F.regexp_replace(F.substr(uri, F.instr(uri, ",") + 1), "[^A-Za-z0-9+/=]", "")
-    return F.when(uri.startswith("data:") & (F.instr(uri, ",") > 0), F.try_to_binary(payload, F.lit("base64")))
-
-
 def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         vecs, errs = [], []
@@ -57,7 +52,7 @@ def extract_features(
     ``binaryFile`` read of the object store."""
     cands = embedding_candidates(samples, sample_features, embed_model, force)
     todo = cands.where(F.col("action") == "compute")
-    img = inline_bytes(F.col("uri"))
+    img = data_uri_bytes(F.col("uri"))
     todo = todo.withColumn("image", img)
     if object_bytes is not None:
         ob = object_bytes.select(F.col(object_bytes.columns[0]).alias("uri"), F.col(object_bytes.columns[1]).alias("_obj"))

@@ -4,7 +4,8 @@ The encoder follows the platform's default: grey-scale, 8×8 area average,
 scaled to [0, 1], flattened to 64 values and L2-normalised. Decoding covers
 8-bit PNG (grey, grey+alpha, RGB, RGBA, palette; not interlaced) with the
 standard library's zlib, so it runs in any Python worker; other formats
-count as unreadable. It runs per Arrow batch inside ``mapInPandas``.
+count as unreadable. Complete image data is accepted even when the file ends
+early or its zlib checksum is wrong; missing or extra scanline bytes are not. It runs per Arrow batch inside ``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,24 @@ def _paeth(a: int, b: int, c: int) -> int:
     return b if pb <= pc else c
 
 
+def _inflate(stream: bytes) -> bytes | None:
+    """zlib-decompress image data. A stream whose trailing checksum is wrong
+    but whose deflate data is complete is still decoded (as tolerant image
+    readers do); the caller checks that every scanline is present."""
+    try:
+        return zlib.decompress(stream)
+    except zlib.error:
+        pass
+    if len(stream) < 3:
+        return None
+    d = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        out = d.decompress(stream[2:])
+    except zlib.error:
+        return None
+    return out if d.eof else None
+
+
 def decode_png(data: bytes) -> np.ndarray | None:
     """RGB float array (h, w, 3) of an 8-bit PNG, or None if unreadable."""
     if not data or not data.startswith(PNG_SIGNATURE):
@@ -52,9 +71,11 @@ def decode_png(data: bytes) -> np.ndarray | None:
         if depth != 8 or interlace != 0 or color not in PNG_CHANNELS or w == 0 or h == 0:
             return None
         ch = PNG_CHANNELS[color]
-        raw = zlib.decompress(b"".join(idat))
+        raw = _inflate(b"".join(idat))
+        if raw is None:
+            return None
         stride = w * ch
-        if len(raw) < h * (stride + 1):
+        if len(raw) != h * (stride + 1):
             return None
         out = np.zeros((h, stride), dtype=np.int64)
         prev = np.zeros(stride, dtype=np.int64)

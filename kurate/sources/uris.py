@@ -32,6 +32,19 @@ def base64_decoded_length(payload: Column) -> Column:
     return F.when(ok, size.cast("long"))
 
 
+def data_uri_bytes(uri: Column) -> Column:
+    """Decoded bytes of a ``data:`` URI under the same lenient rules as
+    ``base64_decoded_length`` (surplus '=' is accepted); null when the URI is
+    not inline data or does not decode."""
+    payload = F.substr(uri, F.instr(uri, ",") + 1)
+    clean = F.regexp_replace(payload, "[^A-Za-z0-9+/=]", "")
+    data = F.regexp_extract(clean, "^([^=]*)", 1)
+    rem = F.length(data) % 4
+    padded = F.concat(data, F.when(rem == 2, F.lit("==")).when(rem == 3, F.lit("=")).otherwise(F.lit("")))
+    inline = uri.startswith("data:") & (F.instr(uri, ",") > 0)
+    return F.when(inline & base64_decoded_length(payload).isNotNull(), F.unbase64(padded))
+
+
 def uri_resolution(samples: DataFrame, allowed_origin: str | None = None) -> DataFrame:
     """One row per image URI of every sample with its resolution kind, media
     type and decoded size for inline data, or the error."""

@@ -93,3 +93,18 @@ def test_trained_model_metadata_overlay(spark):
     assert r[1]["framework"] == "pytorch" and json.loads(r[1]["label_space"]) == ["a", "b"]
     assert json.loads(r[1]["task_types"]) == ["classification"]
     assert r[2] == {}
+
+
+def test_png_checksum_tolerance_and_short_data():
+    # PNGs made up for the test. A wrong zlib checksum after complete pixel
+    # data is tolerated; pixel data shorter than the header declares is not.
+    good = _png(2, 2, (9, 9, 9))
+    idat = good.index(b"IDAT")
+    length = int.from_bytes(good[idat - 4:idat], "big")
+    end = idat + 4 + length
+    bad_sum = good[:end - 4] + bytes(b ^ 0xFF for b in good[end - 4:end]) + good[end:]
+    assert encode_image(bad_sum) == encode_image(good) and encode_image(good) is not None
+    import base64
+
+    short = base64.b64decode("iVBORw0KGgoAAAANSUhEUgAAAAEAAAABCAYAAAAfFcSJAAAADUlEQVR4nGNg73AAAAAQABAA==")
+    assert encode_image(short) is None

@@ -40,3 +40,23 @@ def test_uri_resolution_matches_python(spark, data_root, folder):
     got = {(r.sample_id, r.position): (r.uri, r.kind, r.mime, r.payload_bytes, r.error)
            for r in uris.uri_resolution(Tables(spark, d).samples).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_data_uri_bytes_match_python(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    d = f"{data_root}/{folder}"
+    want = {}
+    for r in pq.read_table(f"{d}/samples.parquet", columns=["sample_id", "image_uris"]).to_pylist():
+        for i, u in enumerate(r["image_uris"] or [], start=1):
+            if u.startswith("data:") and "," in u:
+                try:
+                    want[(r["sample_id"], i)] = base64.b64decode(u.split(",", 1)[1])
+                except (binascii.Error, ValueError):
+                    want[(r["sample_id"], i)] = None
+    s = Tables(spark, d).samples.select("sample_id", F.posexplode("image_uris").alias("p", "u"))
+    got = {(r.sample_id, r.p + 1): (None if r.b is None else bytes(r.b))
+           for r in s.where(F.col("u").startswith("data:") & F.col("u").contains(","))
+           .select("sample_id", "p", uris.data_uri_bytes(F.col("u")).alias("b")).collect()}
+    assert got == want
