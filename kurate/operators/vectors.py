@@ -475,3 +475,29 @@ SELECT s.sample_id, s.dataset_id,
   s.image_uris[1] AS uri
 FROM samples s LEFT JOIN cur c ON c.sample_id = s.sample_id
 """
+
+SIMILARITY_SEARCH_SQL = "WITH " + _VEC_SQL.strip() + """
+SELECT sample_id AS query_id, rank, neighbour_id, score FROM (
+  SELECT sample_id, neighbour_id, score,
+         CAST(row_number() OVER (PARTITION BY sample_id ORDER BY score DESC, neighbour_id) AS INT) AS rank FROM p)
+WHERE rank <= 5
+"""
+
+COVERAGE_BUCKETS_SQL = "WITH " + _VEC_SQL.strip() + """,
+lab AS (SELECT sample_id, CASE WHEN label <> '' THEN label END AS label FROM (SELECT *, row_number() OVER
+         (PARTITION BY sample_id ORDER BY created_at DESC, annotation_id DESC) rn FROM annotations) WHERE rn = 1),
+b AS (SELECT v.dataset_id, v.sample_id, 'c' || CAST(trunc(abs(CAST(v.e[1] AS DOUBLE)) * 10) AS BIGINT) AS bucket, l.label
+      FROM v LEFT JOIN lab l ON l.sample_id = v.sample_id),
+sz AS (SELECT dataset_id, bucket, count(*) AS size FROM b GROUP BY 1, 2 HAVING count(*) >= 3),
+dom AS (SELECT dataset_id, bucket, label, n FROM (SELECT dataset_id, bucket, label, count(*) AS n,
+          row_number() OVER (PARTITION BY dataset_id, bucket ORDER BY count(*) DESC, label) AS rk
+        FROM b WHERE label IS NOT NULL GROUP BY 1, 2, 3) WHERE rk = 1),
+j AS (SELECT sz.*, dom.label AS dominant_label, CASE WHEN dom.label IS NULL THEN 0.0 ELSE dom.n / sz.size END AS dominant_ratio
+      FROM sz LEFT JOIN dom USING (dataset_id, bucket))
+SELECT dataset_id, rank, bucket, size, dominant_label, dominant_ratio,
+  CASE WHEN dominant_label IS NULL THEN 'cluster has embeddings but no annotations yet'
+       WHEN dominant_ratio < 0.6 THEN 'cluster mixes labels; boundary review recommended'
+       ELSE 'cluster mostly ''' || dominant_label || '''' END AS hint
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY size DESC, bucket) AS INT) AS rank FROM j)
+WHERE rank <= 5
+"""

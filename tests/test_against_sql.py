@@ -66,6 +66,10 @@ CASES = [
     (p_events.notify_rows, events.NOTIFY_ROWS_SQL),
     (p_models.qa_pairs, models.QA_PAIRS_SQL),
     (p_jobs.events_page, listing.EVENTS_PAGE_SQL),
+    (p_models.evaluation_metrics, models.EVALUATION_METRICS_SQL),
+    (p_models.fewshot_select, models.FEWSHOT_SELECT_SQL),
+    (p_vec.similarity_search, vectors.SIMILARITY_SEARCH_SQL),
+    (p_vec.coverage_buckets, vectors.COVERAGE_BUCKETS_SQL),
 ]
 
 
