@@ -96,3 +96,26 @@ SELECT c.completion_id, s.sample_id, s.dataset_id, c.label, 'label_studio' AS cr
 FROM c JOIN samples s ON s.ls_task_id = c.task_id JOIN datasets d ON d.dataset_id = s.dataset_id
 WHERE d.ls_project_id IS NOT NULL AND c.label IS NOT NULL
 """
+
+LABEL_TASK_RESULTS_SQL = """
+WITH c AS (SELECT task_id, list(struct_pack(completion_id := completion_id, created_at := created_at,
+             completed_by := completed_by, was_cancelled := was_cancelled, result := result)
+             ORDER BY created_at, completion_id) AS completions FROM tool_completions GROUP BY 1)
+SELECT s.ls_task_id AS task_id, s.sample_id, d.ls_project_id AS project_id, coalesce(c.completions, []) AS completions
+FROM samples s JOIN datasets d ON d.dataset_id = s.dataset_id LEFT JOIN c ON c.task_id = s.ls_task_id
+WHERE s.ls_task_id IS NOT NULL AND d.ls_project_id IS NOT NULL
+"""
+
+_CHOICE_LABEL_SQL = (
+    "(list_filter(CAST(result AS JSON)::JSON[], lambda r: json_extract_string(r, '$.type') = 'choices' "
+    "AND json_array_length(r, '$.value.choices') > 0))[1] ->> '$.value.choices[0]'"
+)
+
+EXPORT_DATASET_SQL = f"""
+WITH c AS (SELECT completion_id, task_id, created_at, {_CHOICE_LABEL_SQL} AS label FROM tool_completions),
+a AS (SELECT task_id, list(struct_pack(completion_id := completion_id, label := label, created_at := created_at)
+        ORDER BY created_at, completion_id) AS anns FROM c WHERE label IS NOT NULL GROUP BY 1)
+SELECT s.dataset_id, s.sample_id, s.image_uris, s.metadata, coalesce(a.anns, []) AS annotations
+FROM samples s JOIN datasets d ON d.dataset_id = s.dataset_id LEFT JOIN a ON a.task_id = s.ls_task_id
+WHERE d.ls_project_id IS NOT NULL AND s.ls_task_id IS NOT NULL
+"""

@@ -18,9 +18,9 @@ def norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
@@ -28,7 +28,7 @@ def norm(v):
 
 
 def rows_of(rows):
-    return sorted(repr(norm(tuple(r))) for r in rows)
+    return sorted(repr(tuple(norm(x) for x in r)) for r in rows)
 
 
 def assert_same_rows(actual, expected):

@@ -70,6 +70,10 @@ CASES = [
     (p_models.fewshot_select, models.FEWSHOT_SELECT_SQL),
     (p_vec.similarity_search, vectors.SIMILARITY_SEARCH_SQL),
     (p_vec.coverage_buckets, vectors.COVERAGE_BUCKETS_SQL),
+    (p_models.prediction_input_validation, models.PREDICTION_INPUT_VALIDATION_SQL),
+    (p_src.label_task_results, label_tool.LABEL_TASK_RESULTS_SQL),
+    (p_src.export_dataset, label_tool.EXPORT_DATASET_SQL),
+    (p_pred.export_review_full, review.EXPORT_REVIEW_FULL_SQL),
 ]
 
 
