@@ -74,6 +74,8 @@ CASES = [
     (p_src.label_task_results, label_tool.LABEL_TASK_RESULTS_SQL),
     (p_src.export_dataset, label_tool.EXPORT_DATASET_SQL),
     (p_pred.export_review_full, review.EXPORT_REVIEW_FULL_SQL),
+    (p_models.training_metrics, models.TRAINING_METRICS_SQL),
+    (p_models.train_prototypes, models.TRAIN_PROTOTYPES_SQL),
 ]
 
 
