@@ -76,6 +76,7 @@ CASES = [
     (p_pred.export_review_full, review.EXPORT_REVIEW_FULL_SQL),
     (p_models.training_metrics, models.TRAINING_METRICS_SQL),
     (p_models.train_prototypes, models.TRAIN_PROTOTYPES_SQL),
+    (p_models.predict_prototypes, models.PREDICT_PROTOTYPES_SQL),
 ]
 
 
