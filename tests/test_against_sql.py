@@ -77,6 +77,7 @@ CASES = [
     (p_models.training_metrics, models.TRAINING_METRICS_SQL),
     (p_models.train_prototypes, models.TRAIN_PROTOTYPES_SQL),
     (p_models.predict_prototypes, models.PREDICT_PROTOTYPES_SQL),
+    (p_models.run_prediction, models.RUN_PREDICTION_SQL),
 ]
 
 
