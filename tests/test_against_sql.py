@@ -78,6 +78,7 @@ CASES = [
     (p_models.train_prototypes, models.TRAIN_PROTOTYPES_SQL),
     (p_models.predict_prototypes, models.PREDICT_PROTOTYPES_SQL),
     (p_models.run_prediction, models.RUN_PREDICTION_SQL),
+    (p_models.prototype_holdout_eval, models.PROTOTYPE_HOLDOUT_EVAL_SQL),
 ]
 
 
