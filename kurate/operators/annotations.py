@@ -273,3 +273,11 @@ FROM annotations a JOIN samples s ON a.sample_id = s.sample_id JOIN datasets d O
 WHERE len(d.label_space) > 0 AND NOT list_contains(d.label_space, a.label)
 GROUP BY 1, 2
 """
+
+SAMPLE_PAGE_SQL = """
+WITH ties AS (""" + LATEST_ANNOTATION_TIES_SQL + """),
+b AS (SELECT s.sample_id, t.annotation_id, t.label, s.created_at FROM samples s LEFT JOIN ties t ON t.sample_id = s.sample_id
+      WHERE s.dataset_id = (SELECT min(dataset_id) FROM datasets)),
+o AS (SELECT *, row_number() OVER (ORDER BY sample_id, annotation_id NULLS FIRST) - 1 AS position, count(*) OVER () AS total FROM b)
+SELECT position, sample_id, annotation_id, label, created_at, total FROM o WHERE position < 50
+"""

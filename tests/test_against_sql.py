@@ -4,11 +4,12 @@ DuckDB over the same Parquet tables."""
 import pytest
 
 from kurate.operators import annotations as ann
-from kurate.operators import checks, events, jobs, listing, metadata, models, predictions, review, vectors
+from kurate.operators import checks, events, jobs, listing, maintenance, metadata, models, predictions, review, vectors
 from kurate.plans import annotations as p_ann
 from kurate.plans import checks as p_checks
 from kurate.plans import events as p_events
 from kurate.plans import jobs as p_jobs
+from kurate.plans import maintenance as p_maint
 from kurate.plans import metadata as p_meta
 from kurate.plans import models as p_models
 from kurate.plans import predictions as p_pred
@@ -79,6 +80,8 @@ CASES = [
     (p_models.predict_prototypes, models.PREDICT_PROTOTYPES_SQL),
     (p_models.run_prediction, models.RUN_PREDICTION_SQL),
     (p_models.prototype_holdout_eval, models.PROTOTYPE_HOLDOUT_EVAL_SQL),
+    (p_ann.sample_page, ann.SAMPLE_PAGE_SQL),
+    (p_maint.drain_dataset, maintenance.DRAIN_REPORT_SQL),
 ]
 
 
