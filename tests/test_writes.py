@@ -80,3 +80,27 @@ def test_cascade_delete_second_run_removes_nothing(spark, sf0001):
     again = {r.table_name: r for r in maintenance.cascade_delete_dataset(spark, out, ds).collect()}
     assert all(r.removed == 0 for r in again.values()) and not again["datasets"].found
     assert all(again[n].kept == first[n].kept for n in first)
+
+
+def test_cascade_keeps_rows_with_null_dataset(spark):
+    from kurate.operators import maintenance as m
+
+    # Tiny tables made up for the test; one sample has no dataset.
+    ds = spark.createDataFrame([(1,), (2,)], "dataset_id bigint")
+    samples = spark.createDataFrame([(10, 1), (11, None), (12, 2)], "sample_id bigint, dataset_id bigint")
+    empty = {
+        "annotations": "annotation_id bigint, sample_id bigint",
+        "sample_features": "sample_id bigint",
+        "predictions": "prediction_id bigint, dataset_id bigint, sample_id bigint, job_id bigint",
+        "jobs": "job_id bigint, dataset_id bigint",
+        "job_events": "event_id bigint, job_id bigint",
+        "artifacts": "artifact_id bigint, job_id bigint",
+        "review_versions": "version_id bigint, dataset_id bigint, annotation_id bigint, prediction_id bigint",
+        "upload_files": "upload_id bigint, dataset_id bigint",
+    }
+    tables = {"datasets": ds, "samples": samples, **{k: spark.createDataFrame([], v) for k, v in empty.items()}}
+    plan = m.cascade_delete_plan(tables, 1)
+    rep = {r.table_name: r for r in m.cascade_report(plan, ds, 1).collect()}
+    assert (rep["samples"].removed, rep["samples"].kept) == (1, 2)
+    kept = sorted(r.sample_id for r in m.cascade_survivors(plan, tables)["samples"].collect())
+    assert kept == [11, 12]
