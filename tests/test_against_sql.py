@@ -82,6 +82,7 @@ CASES = [
     (p_models.prototype_holdout_eval, models.PROTOTYPE_HOLDOUT_EVAL_SQL),
     (p_ann.sample_page, ann.SAMPLE_PAGE_SQL),
     (p_maint.drain_dataset, maintenance.DRAIN_REPORT_SQL),
+    (p_maint.cascade_delete_dataset, maintenance.CASCADE_DELETE_REPORT_SQL),
 ]
 
 
