@@ -303,3 +303,38 @@ SELECT a.artifact_id, row_number() OVER (ORDER BY a.created_at DESC NULLS LAST,
 FROM artifacts a JOIN jobs j ON a.job_id = j.job_id JOIN datasets d ON d.dataset_id = j.dataset_id
 WHERE a.kind = 'model'
 """
+
+
+def _count_sql(doc: str, key: str) -> str:
+    """Reference SQL for the lenient integer read of one JSON field."""
+    j = f"json_extract({doc}, '$.{key}')"
+    s = f"json_extract_string({doc}, '$.{key}')"
+    return (
+        f"CASE WHEN NOT coalesce(json_valid({doc}), false) THEN NULL ELSE CASE json_type({doc}, '$.{key}') "
+        f"WHEN 'BIGINT' THEN TRY_CAST({j} AS BIGINT) WHEN 'UBIGINT' THEN TRY_CAST({j} AS BIGINT) "
+        f"WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST({j} AS DOUBLE)) AS BIGINT) "
+        f"WHEN 'BOOLEAN' THEN CASE WHEN CAST({j} AS BOOLEAN) THEN 1 ELSE 0 END "
+        f"WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END END END"
+    )
+
+
+TASK_HEALTH_SQL = f"""
+WITH runs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY schedule_id ORDER BY expected_start DESC, run_id DESC) rn
+              FROM flow_runs) WHERE rn <= 5),
+t AS (SELECT kind AS task_kind, job_id AS task_id, status AS display_status, NULL::VARCHAR AS state, summary AS doc,
+        NULL::INT AS lim, NULL::INT AS used FROM jobs
+      UNION ALL
+      SELECT 'schedule_run', run_id, {_RUN_STATUS_SQL}, state, parameters, pool_slots, pool_slots_used FROM runs),
+c AS (SELECT *, {_count_sql("doc", "total_samples")} AS total, {_count_sql("doc", "processed")} AS processed,
+        {_count_sql("doc", "successful")} AS successful, {_count_sql("doc", "failed")} AS failed,
+        {_count_sql("doc", "skipped")} AS skipped FROM t)
+SELECT task_kind, task_id, display_status,
+  CASE WHEN state IN ('COMPLETED','FAILED','CRASHED','CANCELLED') THEN 'validation_output'
+       WHEN state IN ('RUNNING','CANCELLING','PAUSED') THEN 'execution_flow' ELSE 'queue_allocation' END AS stage,
+  CASE WHEN lim IS NULL OR used IS NULL OR lim <= 0 THEN 'unknown' WHEN used >= lim THEN 'at_capacity'
+       WHEN used / lim >= 0.7 THEN 'busy' ELSE 'normal' END AS capacity_status,
+  total, processed, successful, failed, skipped,
+  CASE WHEN processed IS NOT NULL AND total IS NOT NULL AND total > 0 THEN processed || '/' || total || ' processed' END AS progress,
+  display_status = 'failed' AS has_error
+FROM c
+"""

@@ -83,6 +83,7 @@ CASES = [
     (p_ann.sample_page, ann.SAMPLE_PAGE_SQL),
     (p_maint.drain_dataset, maintenance.DRAIN_REPORT_SQL),
     (p_maint.cascade_delete_dataset, maintenance.CASCADE_DELETE_REPORT_SQL),
+    (p_jobs.task_health, jobs.TASK_HEALTH_SQL),
 ]
 
 
