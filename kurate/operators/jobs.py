@@ -338,3 +338,18 @@ SELECT task_kind, task_id, display_status,
   display_status = 'failed' AS has_error
 FROM c
 """
+
+JOB_METRIC_VALUES_SQL = """
+WITH t AS (SELECT job_id, json_extract(summary, '$.metrics') AS m FROM jobs
+           WHERE kind = 'training' AND json_valid(summary) AND json_type(summary, '$.metrics') = 'OBJECT'),
+k AS (SELECT job_id, m, unnest(json_keys(m)) AS name FROM t),
+v AS (SELECT job_id, name, json_extract(m, '$."' || name || '"') AS val FROM k),
+metric AS (SELECT job_id, 'metric' AS kind, name,
+             CASE json_type(val) WHEN 'BOOLEAN' THEN CASE WHEN CAST(val AS BOOLEAN) THEN 1.0 ELSE 0.0 END
+                  ELSE CAST(val AS DOUBLE) END AS value
+           FROM v WHERE json_type(val) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')),
+lk AS (SELECT job_id, val, unnest(json_keys(val)) AS name FROM v WHERE name = 'label_counts' AND json_type(val) = 'OBJECT'),
+lv AS (SELECT job_id, name, json_extract(val, '$."' || name || '"') AS c FROM lk)
+SELECT * FROM metric
+UNION ALL SELECT job_id, 'label_count', name, CAST(c AS DOUBLE) FROM lv WHERE json_type(c) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+"""

@@ -84,6 +84,7 @@ CASES = [
     (p_maint.drain_dataset, maintenance.DRAIN_REPORT_SQL),
     (p_maint.cascade_delete_dataset, maintenance.CASCADE_DELETE_REPORT_SQL),
     (p_jobs.task_health, jobs.TASK_HEALTH_SQL),
+    (p_jobs.job_metric_values, jobs.JOB_METRIC_VALUES_SQL),
 ]
 
 
