@@ -73,3 +73,26 @@ def uri_resolution(samples: DataFrame, allowed_origin: str | None = None) -> Dat
         "sample_id", (F.col("_p") + 1).cast("int").alias("position"), "uri", kind.alias("kind"), mime.alias("mime"),
         F.when(is_data, data_len).alias("payload_bytes"), error.cast("string").alias("error"),
     )
+
+URI_RESOLUTION_SQL = """
+WITH u AS (SELECT sample_id, CAST(generate_subscripts(image_uris, 1) AS INT) AS position, unnest(image_uris) AS uri FROM samples),
+k AS (SELECT *, CASE WHEN starts_with(uri, 'http://') OR starts_with(uri, 'https://') THEN 'http'
+                     WHEN starts_with(uri, 'data:') THEN 'data'
+                     WHEN starts_with(uri, 's3://') OR starts_with(uri, 'memory://') THEN 'storage'
+                     ELSE 'unsupported' END AS kind FROM u),
+p AS (SELECT *, CASE WHEN kind = 'data' AND strpos(uri, ',') > 0 THEN regexp_replace(substr(uri, strpos(uri, ',') + 1),
+        '[^A-Za-z0-9+/=]', '', 'g') END AS clean FROM k),
+q AS (SELECT *, length(regexp_extract(clean, '^([^=]*)', 1)) AS n, length(regexp_extract(clean, '^[^=]*(=*)', 1)) AS pad FROM p),
+s AS (SELECT *, CASE WHEN clean IS NOT NULL AND (n % 4 = 0 OR (n % 4 = 2 AND pad >= 2) OR (n % 4 = 3 AND pad >= 1))
+        THEN (n // 4) * 3 + CASE n % 4 WHEN 2 THEN 1 WHEN 3 THEN 2 ELSE 0 END END AS size FROM q)
+SELECT sample_id, position, uri, kind,
+  CASE WHEN kind = 'data' AND size IS NOT NULL
+         THEN coalesce(nullif(split_part(substr(split_part(uri, ',', 1), 6), ';', 1), ''), 'application/octet-stream')
+       WHEN kind = 'storage' THEN CASE WHEN lower(uri) LIKE '%.png' THEN 'image/png' WHEN lower(uri) LIKE '%.gif' THEN 'image/gif'
+         WHEN lower(uri) LIKE '%.webp' THEN 'image/webp' ELSE 'image/jpeg' END END AS mime,
+  CASE WHEN kind = 'data' THEN size END AS payload_bytes,
+  CASE WHEN kind = 'http' THEN 'http/https URIs are not allowed'
+       WHEN kind = 'data' AND size IS NULL THEN 'malformed data URI'
+       WHEN kind = 'unsupported' THEN 'unsupported URI scheme' END AS error
+FROM s
+"""

@@ -15,7 +15,7 @@ from kurate.plans import models as p_models
 from kurate.plans import predictions as p_pred
 from kurate.plans import sources as p_src
 from kurate.plans import vectors as p_vec
-from kurate.sources import label_tool
+from kurate.sources import label_tool, uris
 from kurate.sources.tables import Tables
 
 from .helpers import assert_same_rows, duck
@@ -85,6 +85,7 @@ CASES = [
     (p_maint.cascade_delete_dataset, maintenance.CASCADE_DELETE_REPORT_SQL),
     (p_jobs.task_health, jobs.TASK_HEALTH_SQL),
     (p_jobs.job_metric_values, jobs.JOB_METRIC_VALUES_SQL),
+    (p_src.uri_resolution, uris.URI_RESOLUTION_SQL),
 ]
 
 
