@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurate.llm import bpe, mixing, quality_rules, simhash, toxicity
+from kurate.llm import (
+    bpe,
+    mixing,
+    page_text,
+    quality_model,
+    quality_rules,
+    simhash,
+    token_files,
+    token_lengths,
+    toxicity,
+    vector_search,
+)
+from kurate.session import scratch_path
 from kurate.sources.tables import read_table
 
 #: A fixed quarter of the documents, by id, that no classifier learns from.
@@ -57,3 +71,40 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, folder: str | None = No
     """Every document's number of tokens, and digests of its token ids and of the text they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return bpe.with_digests(docs, "word_bpe_49k.json", folder).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors by inner product of every vector whose id is divisible by 20."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), "id % 20 = 0", k=20, relaxation=2.0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.with_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def length_table(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Documents, tokens and tokens after cutting, for every length that occurs."""
+    docs = read_table(spark, tables_dir, "documents").select("text")
+    return token_lengths.length_table(token_lengths.with_length(docs, "byte_bpe_50k.json", folder).select("length"))
+
+
+def token_file_index(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes all documents to token files in the shared folder and reads back
+    where each one starts, its length and a checksum of its ids."""
+    target = scratch_path(spark, "token_files", uuid.uuid4().hex)
+    files = token_files.write_token_files(read_table(spark, tables_dir, "documents"), target, "byte_bpe_50k.json", folder)
+    return token_files.read_token_files(files)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score and decision. ``held_out`` marks those
+    whose labels were not learned from."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    labels = read_table(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}")
+    scored = quality_model.score(docs, quality_model.fit(docs, labels))
+    return scored.select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", "content_score", "metadata_score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
