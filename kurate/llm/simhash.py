@@ -26,6 +26,8 @@ BITS = 64
 SEED = 42
 #: Shingle hashes counted at a time, which bounds memory for very long texts.
 BLOCK = 65_536
+#: Fingerprints whose variants one task makes.
+SPREAD = 100_000
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -73,6 +75,9 @@ def links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("max_distance must be 0 or 2")
     # A variant is its fingerprint itself or has one bit flipped, so the flipped
     # bits that led to a variant name all fingerprints that met there.
+    # Each row becomes 65 here, so they are first spread over enough tasks.
+    n_tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, fingerprints.count() // SPREAD)
+    fingerprints = fingerprints.repartition(n_tasks)
     flips = "array(0L)" if max_distance == 0 else f"concat(array(0L), transform(sequence(0, {BITS - 1}), i -> shiftleft(1L, i)))"
     variants = fingerprints.select("fingerprint", F.explode(F.expr(flips)).alias("flip"))
     met = variants.groupBy(F.expr("fingerprint ^ flip").alias("variant")).agg(

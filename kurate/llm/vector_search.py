@@ -151,6 +151,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, relaxation: float =
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long")))
     )
     keys = ["width", "shard", "block"]
+    # Few bytes but much work: a task for each shard and block, not for so many bytes.
+    n_tasks = n_shards * n_blocks
+    stored, asked = stored.repartition(n_tasks, *keys), asked.repartition(n_tasks, *keys)
     found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
         _search_shard(k, relaxation), "query_id long, vec_id long, score double"
     )
