@@ -9,38 +9,20 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -35.0, 35.0)))
 
 
-def _descend(scores, slopes, labels: np.ndarray, n_features: int, penalty: float, steps: int, rate: float) -> tuple[np.ndarray, float]:
-    """Full-batch Adam on the logistic loss with an L2 ``penalty`` for the data set;
-    the same input gives the same model. ``scores`` maps weights to the rows'
-    sums and ``slopes`` the rows' errors to the features' sums."""
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 400, rate: float = 0.05
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept by full-batch Adam on the logistic loss with an L2
+    ``penalty`` for the data set; the same input gives the same model."""
     n = max(1, len(labels))
     share = min(max(float(np.mean(labels)) if len(labels) else 0.5, 1.0 / (n + 2)), 1 - 1.0 / (n + 2))
-    theta = np.zeros(n_features + 1)
+    theta = np.zeros(features.shape[1] + 1)
     theta[-1] = np.log(share / (1 - share))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        error = sigmoid(scores(theta[:-1]) + theta[-1]) - labels
-        slope = np.append(slopes(error) + penalty * theta[:-1], error.sum()) / n
+        error = sigmoid(features @ theta[:-1].astype(features.dtype) + theta[-1]) - labels
+        slope = np.append(error.astype(features.dtype) @ features + penalty * theta[:-1], error.sum()) / n
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
         theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
     return theta[:-1], float(theta[-1])
-
-
-def fit_logistic(
-    rows: np.ndarray, cols: np.ndarray, values: np.ndarray, labels: np.ndarray, n_features: int,
-    penalty: float = 1.0, steps: int = 400, rate: float = 0.05,
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept for a sparse matrix given as coordinates."""
-    return _descend(
-        lambda w: np.bincount(rows, values * w[cols], minlength=len(labels)),
-        lambda e: np.bincount(cols, values * e[rows], minlength=n_features),
-        labels, n_features, penalty, steps, rate,
-    )
-
-
-def fit_logistic_dense(
-    features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 400, rate: float = 0.05
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept for a dense matrix."""
-    return _descend(lambda w: features @ w, lambda e: e @ features, labels, features.shape[1], penalty, steps, rate)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kurate.llm.columns import with_text_columns
-from kurate.llm.linear import fit_logistic_dense, sigmoid
+from kurate.llm.linear import fit_logistic, sigmoid
 from kurate.llm.storage import saved
 
 #: Kinds of bytes: other, lower case, upper case, digit, space, line end,
@@ -70,7 +70,7 @@ class View(NamedTuple):
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> View:
-    return View(mean, scale, *fit_logistic_dense((features - mean) / scale, labels))
+    return View(mean, scale, *fit_logistic((features - mean) / scale, labels))
 
 
 def _logit(view: View | tuple, features: np.ndarray) -> np.ndarray:
@@ -114,7 +114,7 @@ def co_train(
             other[open_[high[chance[high] >= sure]]] = 1
             other[open_[low[chance[low] <= 1 - sure]]] = 0
     logits = np.column_stack([_logit(view, features[apart]) for view, features in zip(fitted, views)])
-    return Model(*fitted, *fit_logistic_dense(logits, labels[apart]))
+    return Model(*fitted, *fit_logistic(logits, labels[apart]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 10_000) -> Model | float:

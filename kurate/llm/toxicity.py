@@ -2,10 +2,10 @@
 
 The presence of each hashed n-gram (3 to 6 characters, lower case) is a feature scaled by its naive
 Bayes log-count ratio, log P(n-gram | toxic) - log P(n-gram | clean), and a
-logistic regression weighs the scaled features. N-grams whose counts do not
-differ significantly between the classes are left out.
+logistic regression weighs the scaled features. Only n-grams whose counts differ
+significantly between the classes are used, the most telling of either class.
 
-Fitting uses at most ``fit_rows`` labelled rows. Scoring reads every whole text
+Fitting uses at most ``fit_rows`` labelled rows and ``features`` n-grams; equal texts count once. Scoring reads every whole text
 in one map step. A null text scores as an empty one: the intercept alone.
 Labelled rows without a text or label are ignored; with no labelled row of one
 class the score is the smoothed share of toxic rows. A label table may repeat
@@ -80,18 +80,30 @@ def _significance(toxic, clean, n_toxic: int, n_clean: int) -> np.ndarray:
     return 2 * total
 
 
-def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> Model:
+def _most_telling(significance: np.ndarray, ratios: np.ndarray, features: int) -> np.ndarray:
+    """Places of the significant n-grams, at most half of ``features`` for each
+    class, so that many copies of one text cannot crowd out the other class."""
+    chosen = []
+    for side in (ratios > 0, ratios < 0):
+        places = np.flatnonzero(side & (significance >= SIGNIFICANT))
+        chosen.append(places[np.argsort(-significance[places], kind="stable")][: features // 2])
+    return np.sort(np.concatenate(chosen))
+
+
+def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, features: int = 1000) -> Model:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     ``fit_rows`` bounds the labelled rows used (those with the smallest hashed
-    ids), so their ids can be broadcast and the regression fits in memory."""
+    ids), so their ids can be broadcast; the regression's matrix has ``fit_rows``
+    times ``features`` cells."""
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     )
     texts = docs.where("text IS NOT NULL").select("doc_id", "text")
-    sample = saved(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic", F.xxhash64("text").alias("same"))
+    sample = saved(sample.dropDuplicates(["same", "toxic"]))
 
     counts = sample.mapInPandas(_class_counts, "bucket int, clean long, toxic long").groupBy("bucket").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
@@ -106,23 +118,24 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> Model:
         return Model(weights, float(np.log(share / (1 - share))))
     found = found[found["bucket"] >= 0].sort_values("bucket")
     clean, toxic = found["clean"].to_numpy(), found["toxic"].to_numpy()
-    telling = _significance(toxic, clean, n_toxic, n_clean) >= SIGNIFICANT
-    buckets = found["bucket"].to_numpy()[telling]
-    ratios = np.log((toxic[telling] + 1) / (n_toxic + 2)) - np.log((clean[telling] + 1) / (n_clean + 2))
-    place = np.full(1 << BITS, -1, np.int32)
-    place[buckets] = np.arange(len(buckets))
+    ratios = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
+    telling = _most_telling(_significance(toxic, clean, n_toxic, n_clean), ratios, features)
+    buckets, ratios = found["bucket"].to_numpy()[telling], ratios[telling]
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(1 << BITS, bool)
         for batch in batches:
-            held = [np.unique(at[at >= 0]).tolist() for at in (place[ngrams(t)] for t in batch["text"])]
-            yield pd.DataFrame({"held": held, "toxic": batch["toxic"]})
-
-    rows = sample.mapInPandas(features, "held array<int>, toxic int").toPandas()
-    lengths = rows["held"].map(len).to_numpy()
-    at = np.concatenate(rows["held"].to_numpy()).astype(np.int64) if lengths.sum() else np.zeros(0, np.int64)
-    learned, intercept = fit_logistic(
-        np.repeat(np.arange(len(rows)), lengths), at, ratios[at], rows["toxic"].to_numpy().astype(float), len(buckets)
-    )
+            rows = []
+            for text in batch["text"]:
+                seen[:] = False
+                seen[ngrams(text)] = True
+                rows.append(np.packbits(seen[buckets]).tobytes())
+            yield pd.DataFrame({"held": rows, "toxic": batch["toxic"]})
+
+    rows = sample.mapInPandas(held, "held binary, toxic int").toPandas()
+    packed = np.frombuffer(b"".join(rows["held"]), np.uint8).reshape(len(rows), -1)
+    matrix = np.unpackbits(packed, axis=1, count=len(buckets)) * ratios.astype(np.float32)
+    learned, intercept = fit_logistic(matrix, rows["toxic"].to_numpy().astype(float))
     weights[buckets] = learned * ratios
     return Model(weights, intercept)
 
