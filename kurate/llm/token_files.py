@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from kurate.llm.bpe import vocabulary_path
 from kurate.llm.storage import saved
-from kurate.llm.tokenization import library_encoder
+from kurate.llm.tokenization import LibraryEncoder
 
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -111,14 +111,15 @@ def write_token_files(
     each file: ``number`` in order of document ids, ``path``, ``n_docs``, ``n_tokens``."""
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = library_encoder(vocabulary_path(vocabulary, folder))
+        encoder = LibraryEncoder(vocabulary_path(vocabulary, folder))
+        end = end_id.to_bytes(4, "little")
         number = TaskContext.get().partitionId()
         path, writer, n_tokens = f"{target}/{number:06d}-{uuid.uuid4().hex}.zst", None, 0
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"])):
                 writer = writer or Writer(path)
-                writer.add(int(doc_id), np.append(ids, np.uint32(end_id)).astype("<u4").tobytes())
-                n_tokens += len(ids) + 1
+                writer.add(int(doc_id), ids + end)
+                n_tokens += len(ids) // 4 + 1
         if writer:
             writer.close()
             yield pd.DataFrame({"number": [number], "path": [path], "n_docs": [len(writer.ids)], "n_tokens": [n_tokens]})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kurate.llm.bpe import vocabulary_path
 from kurate.llm.columns import with_text_columns
 from kurate.llm.storage import saved
-from kurate.llm.tokenization import library_encoder
+from kurate.llm.tokenization import LibraryEncoder
 
 #: Lengths summed together before the running sums go over single lengths.
 SPAN = 1024
@@ -25,10 +25,10 @@ def with_length(docs: DataFrame, vocabulary: str, folder: str | None = None, tex
     """``docs`` with ``length``, the number of tokens of each whole text."""
 
     def start():
-        encode = library_encoder(vocabulary_path(vocabulary, folder))
+        encoder = LibraryEncoder(vocabulary_path(vocabulary, folder))
 
         def compute(texts: pd.Series) -> dict[str, list]:
-            return {"length": [len(ids) for ids in encode(texts)]}
+            return {"length": [len(ids) // 4 for ids in encoder.encode(texts)]}
 
         return compute
 

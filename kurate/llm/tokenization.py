@@ -2,29 +2,67 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: Texts encoded at a time, which bounds the memory of the library's results.
+#: Texts, or new words, encoded at a time; this bounds the memory of the library's results.
 TEXTS = 64
+WORDS = 2_000
+#: Words remembered by a task; the store starts anew when full.
+REMEMBERED = 300_000
+#: A space that does not simply precede a word.
+LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
 
-def library_encoder(path: str) -> Callable[[Iterable[str | None]], Iterator[np.ndarray]]:
-    """A function from texts to arrays of token ids, without special tokens being
-    added, truncation or padding. A null text counts as an empty one."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
-    from tokenizers import Tokenizer
+class LibraryEncoder:
+    """Text to token ids by a byte-level BPE ``tokenizer.json``, without special
+    tokens being added, truncation or padding.
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    Byte-level splitting starts a new part at a single space before a word, so each word
+    with its space is encoded once and remembered. Texts with other runs of
+    spaces go to the library whole."""
 
-    def encode(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        texts = [t or "" for t in texts]
-        for at in range(0, len(texts), TEXTS):
-            for found in tokenizer.encode_batch_fast(texts[at : at + TEXTS], add_special_tokens=False):
-                yield np.array(found.ids, "<u4")
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
+        from tokenizers import Tokenizer
 
-    return encode
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        self.separator = next(((t.content, i) for i, t in added if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encodes new words as one text with a special token between them: the
+        library splits there first, and it costs far less than a text for each word."""
+        text, token = self.separator or ("", -1)
+        apart = {w for w in words if not text or text in w}
+        self.words.update(zip(apart, self._whole([" " + w for w in apart])))
+        new = iter(words - apart)
+        while some := list(itertools.islice(new, WORDS)):
+            ids = np.frombuffer(self._whole([text.join([" " + w for w in some])])[0], "<u4")
+            stops = np.append(np.flatnonzero(ids == token), len(ids)) * 4
+            joined, starts = ids.tobytes(), np.append(0, stops[:-1] + 4)
+            self.words.update((w, joined[a:b]) for w, a, b in zip(some, starts.tolist(), stops.tolist()))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids as little-endian unsigned 32-bit integers; a null text counts as an empty one."""
+        texts = iter(texts)
+        while block := [t or "" for t in itertools.islice(texts, TEXTS)]:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            parts = [[t] if LOOSE_SPACE.search(t) else t.split(" ") for t in block]
+            starts = self._whole([p[0] for p in parts])
+            looked_up = [list(map(self.words.get, p[1:])) for p in parts]
+            self._learn({w for p, ids in zip(parts, looked_up) for w, i in zip(p[1:], ids) if i is None})
+            for start, p, ids in zip(starts, parts, looked_up):
+                yield start + b"".join([self.words[w] if i is None else i for w, i in zip(p[1:], ids)])

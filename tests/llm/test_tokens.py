@@ -5,7 +5,7 @@ import numpy as np
 import zstandard
 from tokenizers import Tokenizer
 
-from kurate.llm import token_files, token_lengths
+from kurate.llm import token_files, token_lengths, tokenization
 
 TEXTS = ["one two three", None, "", "<|endoftext|> again", "é" * 30_000, "one two three", "x"]
 
@@ -42,3 +42,11 @@ def test_length_table_answers_every_limit(spark, documents, empty_documents):
     assert token_lengths.length_table(empty_documents.selectExpr("doc_id AS length")).count() == 0
     counted = token_lengths.with_length(documents(["x", None]), "byte_bpe_50k.json").orderBy("doc_id").collect()
     assert [r.length for r in counted] == [1, 0]
+
+
+def test_remembered_words_give_the_ids_of_whole_texts(byte_vocabulary):
+    library = Tokenizer.from_file(byte_vocabulary)
+    texts = ["a  b", " a b ", "a \n b\n c\n\n d", "x<|endoftext|> y <|endoftext|>z", "it's 'll 12 ab3 !? é", "\t a", "a  b", "a 　b", "a b"]
+    encoder = tokenization.LibraryEncoder(byte_vocabulary)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
