@@ -21,9 +21,22 @@ def json_text(col: Column | str, key: str) -> Column:
     """Value of a top-level key as text: strings as they are, numbers and
     booleans as JSON text, lists and objects as compact JSON. Missing key,
     JSON null and non-object documents give null."""
+    if not _SIMPLE_KEY.match(key):  # '*', dots and quotes have a meaning in paths
+        return F.from_json(_c(col), "map<string,string>").getItem(key)
     return F.get_json_object(_c(col), json_path(key))
 
 
+def strict_json(text: str) -> str:
+    """SQL for the JSON value that the column ``text`` holds; null where it is not exactly one.
+
+    The parser ignores what follows the first value. Inside brackets, trailing
+    text breaks the list or changes its length; with a second element added it
+    cannot close the brackets itself unnoticed."""
+    listed = "try_variant_get(try_parse_json(concat('[', {0}, '{1}]')), '$', 'array<variant>')"
+    alone, paired = listed.format(text, ""), listed.format(text, ",0")
+    return f"CASE WHEN size({alone}) = 1 AND size({paired}) = 2 THEN {alone}[0] END"
+
+
 def json_entries(col: Column | str) -> Column:
     """A JSON object as ``map<string, variant>``; null for anything else."""
     return F.expr(f"try_variant_get(try_parse_json({_sql(col)}), '$', 'map<string,variant>')")

@@ -27,7 +27,11 @@ PROGRESS_CHUNK = 32
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        # Rows of a partition meet in a few tasks, not all, so it gets a few files;
+        # the salt keeps a large partition from landing in one task.
+        hashable = [c for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(*hashable), F.lit(8)))
+        w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).partitionBy(*partition_by)
     w.save(path)
 
 
@@ -260,13 +264,15 @@ def write_dataset_export(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def write_collections(spark: SparkSession, checked: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Collection headers (one per request key) and items of valid ids."""
+    """Collection headers (one per request key) and items of valid ids. Both are
+    stored by job, so earlier collections of other jobs stay."""
     headers = requests.select("job_id", "org_id", "dataset_id").distinct().select(
         derived_id(F.col("job_id"), salt="collection").alias("collection_id"), "job_id", "org_id", "dataset_id")
     items = predictions.collection_items(checked).select(
-        derived_id(F.col("collection_key"), salt="collection").alias("collection_id"), "prediction_id")
-    headers.write.mode("overwrite").parquet(f"{out_dir}/prediction_collections")
-    items.write.mode("overwrite").parquet(f"{out_dir}/prediction_collection_items")
+        derived_id(F.col("collection_key"), salt="collection").alias("collection_id"), "prediction_id",
+        F.col("collection_key").alias("job_id"))
+    _write(headers, f"{out_dir}/prediction_collections", ["job_id"])
+    _write(items, f"{out_dir}/prediction_collection_items", ["job_id"])
     return spark.read.parquet(f"{out_dir}/prediction_collection_items")
 
 

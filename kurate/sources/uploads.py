@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kurate.functions.columns import strip_ws
+from kurate.functions.columns import strict_json, strip_ws
 
 UPLOAD_FILE_SCHEMA = T.StructType(
     [
@@ -65,7 +65,7 @@ def import_qa_upload(upload_files: DataFrame, datasets: DataFrame) -> DataFrame:
         strip_ws("_line").alias("_text"),
     ).where(F.col("_text") != "")
     p = t.select(
-        "*", F.expr("try_parse_json(_text)").alias("_v"), F.from_json("_text", "map<string,string>").alias("_raw")
+        "*", F.expr(strict_json("_text")).alias("_v"), F.from_json("_text", "map<string,string>").alias("_raw")
     )
     image_uri = strip_ws(_field_text("_v", "_raw", "image_uri"))
     question = strip_ws(_field_text("_v", "_raw", "question"))
@@ -103,7 +103,8 @@ def import_sample_upload(upload_files: DataFrame, datasets: DataFrame) -> DataFr
     u = upload_files.where(F.col("kind") == "sample_json").select("upload_id", "dataset_id", "content")
     d = datasets.select("dataset_id", F.lit(True).alias("_ds"))
     x = u.join(d, "dataset_id", "left").select(
-        "upload_id", "dataset_id", "_ds", F.expr("try_parse_json(content)").alias("_v")
+        "upload_id", "dataset_id", "_ds", F.expr(strict_json("content")).alias("_v"),
+        F.from_json("content", "array<string>").alias("_raw"),  # keeps numbers as written
     )
     is_array = F.coalesce(F.expr("schema_of_variant(_v)").startswith("ARRAY"), F.lit(False))
     error = F.when(F.col("_ds").isNull(), F.lit("dataset not found")).when(~is_array, F.lit("invalid upload"))
@@ -115,22 +116,22 @@ def import_sample_upload(upload_files: DataFrame, datasets: DataFrame) -> DataFr
     )
     items = x.where(F.col("_error").isNull()).select(
         "upload_id", "dataset_id",
-        F.posexplode(F.expr("try_variant_get(_v, '$', 'array<variant>')")).alias("item_index", "_el"),
+        F.posexplode(F.expr("try_variant_get(_v, '$', 'array<variant>')")).alias("item_index", "_el"), "_raw",
     ).where(F.expr("schema_of_variant(_el)").startswith("OBJECT"))
     uris_t = F.expr("schema_of_variant(try_variant_get(_el, '$.image_uris'))")
+    uris = "try_variant_get(_el, '$.image_uris', 'array<string>')"
     meta = F.expr("try_variant_get(_el, '$.metadata')")
     lab = F.expr("try_variant_get(_el, '$.label')")
     good = items.select(
         "upload_id", F.col("item_index").cast("int"), "dataset_id",
-        F.when(uris_t.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-               F.expr("try_variant_get(_el, '$.image_uris', 'array<string>')"))
+        F.when(uris_t.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.expr(f"forall({uris}, u -> u IS NOT NULL)"), F.expr(uris))
         .otherwise(F.array().cast("array<string>")).alias("image_uris"),
         F.when(F.expr("schema_of_variant(try_variant_get(_el, '$.metadata'))").startswith("OBJECT"),
                F.to_json(meta)).otherwise(F.lit("{}")).alias("metadata"),
         F.when(lab.isNull() | F.expr("is_variant_null(try_variant_get(_el, '$.label'))"), F.lit(None).cast("string"))
         .when(F.expr("schema_of_variant(try_variant_get(_el, '$.label'))") == "STRING",
               F.expr("try_variant_get(_el, '$.label', 'string')"))
-        .otherwise(F.to_json(lab)).alias("label"),
+        .otherwise(F.coalesce(F.expr("from_json(get(_raw, item_index), 'map<string,string>')['label']"), F.to_json(lab))).alias("label"),
         F.lit(None).cast("string").alias("error"),
     )
     return good.unionByName(bad)
