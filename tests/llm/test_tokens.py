@@ -1,4 +1,5 @@
 import glob
+import random
 import zlib
 
 import numpy as np
@@ -44,9 +45,15 @@ def test_length_table_answers_every_limit(spark, documents, empty_documents):
     assert [r.length for r in counted] == [1, 0]
 
 
-def test_remembered_words_give_the_ids_of_whole_texts(byte_vocabulary):
+def test_remembered_parts_give_the_ids_of_whole_texts(byte_vocabulary, monkeypatch):
+    monkeypatch.setattr(tokenization, "SLICE", 7)
+    monkeypatch.setattr(tokenization, "REMEMBERED", 20)
     library = Tokenizer.from_file(byte_vocabulary)
-    texts = ["a  b", " a b ", "a \n b\n c\n\n d", "x<|endoftext|> y <|endoftext|>z", "it's 'll 12 ab3 !? é", "\t a", "a  b", "a 　b", "a b"]
+    texts = ["a  b", " a b ", "a \n b\n c\n\n d", "x<|endoftext|> y <|endoftext|>z", "it's 'll 12 ab3 !? é", "\t a", "a 　b", "é" * 300]
+    pieces = [" ", "  ", "\n", "\t", "a", "it's", "'ll", "'S", "ß", "12", "½", ",", "...", "’", "é", "日本", "\u00a0", "\x1c", "<|endoftext|>"]
+    chance = random.Random(3)
+    for kinds in (pieces[:15], pieces):  # made-up texts, with and without unusual characters
+        texts += ["".join(chance.choices(kinds, k=chance.randint(0, 25))) for _ in range(1000)]
     encoder = tokenization.LibraryEncoder(byte_vocabulary)
     expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
