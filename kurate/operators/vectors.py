@@ -35,6 +35,7 @@ DEFAULT_BLOCK_ROWS = 2048
 # Cells per hash table are capped at 2^16; larger datasets get larger cells,
 # which the tile kernel splits into blocks.
 MAX_HASH_BITS = 16
+MAX_HASH_TABLES = 16
 
 
 # ---------------------------------------------------------------- features
@@ -345,7 +346,9 @@ def _simhash_fn(seed: int, tables: int):
                 mask = np.arange(MAX_HASH_BITS)[None, :] < h[:, None]
                 for t in range(tables):
                     cell = (signs[t] & mask).astype(np.int64) @ weights
-                    out.append(part[["dataset_id", "sample_id", "embedding", "norm"]].assign(_table=t, _cell=cell))
+                    # An uncut dataset is one cell in every table; one is enough.
+                    use = (h > 0) | (t == 0)
+                    out.append(part.loc[use, ["dataset_id", "sample_id", "embedding", "norm"]].assign(_table=t, _cell=cell[use]))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
@@ -364,36 +367,70 @@ CELL_SCHEMA = T.StructType(
 )
 
 
+def _choose_cells(pairs: pd.DataFrame, sizes: pd.DataFrame, least: int, recall: float, seed: int) -> tuple[int, int]:
+    """The cheapest (cell size as a power of two, number of tables) that keeps
+    at least ``recall`` of the true neighbour ``pairs`` together in some cell.
+
+    ``pairs`` has both embeddings (a, b) and the dataset's size as a power of two; ``sizes`` has
+    the number of vectors for each such power."""
+    largest = max(least, int(sizes["power"].max()))
+    together = np.zeros((len(pairs), MAX_HASH_TABLES, MAX_HASH_BITS + 1), bool)
+    together[:, :, 0] = True
+    widths = pairs["a"].map(len).to_numpy()
+    alike = widths == pairs["b"].map(len).to_numpy()
+    for width in np.unique(widths[alike]):
+        at = np.flatnonzero(alike & (widths == width))
+        planes = _hyperplanes(seed, MAX_HASH_TABLES, MAX_HASH_BITS, int(width))
+        a, b = (np.einsum("nw,tbw->ntb", np.stack(pairs[side].to_numpy()[at]).astype(np.float64), planes) > 0 for side in "ab")
+        together[at, :, 1:] = np.logical_and.accumulate(a == b, axis=2)
+    met = np.logical_or.accumulate(together, axis=1)
+    options = []
+    for cell in range(least, largest + 1):
+        bits = np.clip(pairs["power"].to_numpy() - cell, 0, MAX_HASH_BITS)
+        found = met[np.arange(len(pairs)), :, bits].mean(axis=0)
+        cut = np.clip(sizes["power"] - cell, 0, MAX_HASH_BITS)
+        for tables in range(1, MAX_HASH_TABLES + 1):
+            if found[tables - 1] >= recall:
+                work = (sizes["rows"] * 2.0 ** (sizes["power"] - cut) * np.where(cut > 0, tables, 1)).sum()
+                options.append((work, cell, tables))
+    return min(options)[1:]
+
+
 def approx_nearest_neighbours(
     vectors: DataFrame,
     k: int = 10,
-    tables: int = 6,
+    recall: float = 0.95,
     cell_rows: int = 1024,
+    sample_rows: int = 512,
     seed: int = 17,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Approximate top-k by random-hyperplane hashing (SimHash).
 
-    Each of ``tables`` hash tables cuts a dataset into 2^h cells, with h
-    chosen so that cells hold about ``cell_rows`` vectors; candidates are the
-    vectors sharing a cell in any table, scored exactly with the tile kernel
-    and merged. Datasets with at most ``cell_rows`` vectors are searched
-    exactly. Cost per table is about n * cell_rows instead of n^2; a cell that
-    collects many vectors (copies) is split into blocks like any group."""
-    sizes = vectors.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
+    Hash tables cut each dataset into 2^h cells; candidates are the vectors
+    sharing a cell in any table, scored exactly with the tile kernel and merged.
+    How many tables, and how small the cells (at least ``cell_rows``), follows from the data:
+    the true neighbours of ``sample_rows`` vectors are searched exactly, and the
+    cheapest setting that finds a share ``recall`` of them is used. Well clustered vectors get
+    small cells; for vectors without structure nothing short of the exact search may do, which is then run.
+    A cell that collects many vectors (copies) is split into blocks like any group."""
+    sizes = vectors.groupBy("dataset_id").agg(F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("power"), F.count(F.lit(1)).alias("_n"))
     v = vectors.select("dataset_id", "sample_id", "embedding", "norm").join(sizes, "dataset_id")
-    small = v.where(F.col("_n") <= cell_rows).drop("_n")
-    bits = F.greatest(F.lit(1), F.floor(F.log2(F.col("_n") / F.lit(cell_rows)) + 0.5)).cast("int")
-    big = (
-        v.where(F.col("_n") > cell_rows)
-        .withColumn("_h", F.least(bits, F.lit(MAX_HASH_BITS)))
-        .drop("_n")
-        .mapInPandas(_simhash_fn(seed, tables), CELL_SCHEMA)
-    )
-    cand = all_pairs_topk(small, k, block_rows=block_rows).unionByName(
-        all_pairs_topk(big, k, group_cols=["dataset_id", "_table", "_cell"], block_rows=block_rows)
-    )
-    return rank_candidates(cand, k)
+    least = int(np.log2(cell_rows))
+    cell, tables = least, 1
+    chosen = v.where(F.col("power") > least).select("sample_id").orderBy(F.xxhash64("sample_id"), "sample_id").limit(sample_rows)
+    near = similarity_search(vectors, chosen, k, block_rows=block_rows)
+    ends = v.select(F.col("sample_id").alias("query_id"), F.col("embedding").alias("a"), "power")
+    others = v.select(F.col("sample_id").alias("neighbour_id"), F.col("embedding").alias("b"))
+    # At most sample_rows * k pairs.
+    pairs = near.join(ends, "query_id").join(others, "neighbour_id").select("a", "b", "power").toPandas()
+    if len(pairs):
+        rows = sizes.groupBy("power").agg(F.sum("_n").alias("rows")).toPandas()
+        cell, tables = _choose_cells(pairs, rows, least, recall, seed)
+    bits = F.least(F.greatest(F.col("power") - cell, F.lit(0)), F.lit(MAX_HASH_BITS))
+    cells = v.withColumn("_h", bits).drop("power", "_n").mapInPandas(_simhash_fn(seed, tables), CELL_SCHEMA)
+    found = all_pairs_topk(cells, k, group_cols=["dataset_id", "_table", "_cell"], block_rows=block_rows)
+    return rank_candidates(found, k)
 
 
 def coverage_buckets(vectors: DataFrame, current_labels: DataFrame, top: int = 5) -> DataFrame:

@@ -99,3 +99,12 @@ def test_approximate_neighbours_recall(spark, data_root):
     assert (found + ties) / total >= 0.9
     rows = approx.collect()
     assert all(r.neighbour_id != r.sample_id for r in rows)
+
+
+def test_approximate_recall_holds_in_one_large_dataset(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.1")
+    v = vectors.current_vectors(t.samples, t.sample_features).withColumn("dataset_id", F.lit(1).cast("long")).cache()
+    exact = vectors.nearest_neighbours(v, 10)
+    kth = exact.groupBy("sample_id").agg(F.min("score").alias("kth"))
+    good = vectors.approx_nearest_neighbours(v, 10).join(kth, "sample_id").where(F.col("score") >= F.col("kth") - 1e-9)
+    assert good.count() >= 0.9 * exact.count()
