@@ -60,16 +60,20 @@ def _labelled_base(samples: DataFrame, annotations: DataFrame) -> DataFrame:
     return samples.join(ties, "sample_id", "left")
 
 
+def label_counts(samples: DataFrame, annotations: DataFrame) -> DataFrame:
+    """(dataset_id, label, n) over the listing rows; a null label counts unlabelled samples."""
+    base = _labelled_base(samples.select("sample_id", "dataset_id"), annotations)
+    return base.groupBy("dataset_id", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
 def annotation_stats(datasets: DataFrame, samples: DataFrame, annotations: DataFrame) -> DataFrame:
     """Labelling progress per dataset (every dataset, even without samples).
 
     Counts are over the listing rows, so tied latest annotations count twice,
     as the platform's counters do."""
-    base = _labelled_base(samples.select("sample_id", "dataset_id"), annotations)
     # One pass over the listing rows; totals and label maps come from the
     # small (dataset, label) result.
-    per_label = base.groupBy("dataset_id", "label").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_label.groupBy("dataset_id").agg(
+    totals = label_counts(samples, annotations).groupBy("dataset_id").agg(
         F.sum("n").alias("total_samples"),
         F.sum(F.when(F.col("label").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("annotated_samples"),
         F.map_from_entries(
@@ -91,9 +95,9 @@ def annotation_stats(datasets: DataFrame, samples: DataFrame, annotations: DataF
     )
 
 
-def label_distribution(stats: DataFrame, n: int = 20) -> DataFrame:
-    """Bar-chart rows from ``annotation_stats``: top labels, the tail folded into 'Other'."""
-    counts = stats.select("dataset_id", F.explode("label_counts").alias("label", "count"))
+def label_distribution(counts: DataFrame, n: int = 20) -> DataFrame:
+    """Bar-chart rows from ``label_counts``: top labels, the tail folded into 'Other'."""
+    counts = counts.where("label IS NOT NULL").select("dataset_id", "label", F.col("n").alias("count"))
     w = Window.partitionBy("dataset_id").orderBy(F.col("count").desc(), F.col("label").asc())
     ranked = counts.select(
         "dataset_id",

@@ -25,7 +25,8 @@ def annotation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return ops.label_distribution(ops.annotation_stats(t.datasets, t.samples, t.annotations), n)
+    counts = ops.label_counts(t.samples, t.annotations).join(t.datasets.select("dataset_id"), "dataset_id")
+    return ops.label_distribution(counts, n)
 
 
 def samples_with_labels(spark: SparkSession, tables_dir: str, label_filter: str | None = None) -> DataFrame:

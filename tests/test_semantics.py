@@ -53,9 +53,10 @@ def test_annotation_stats_includes_empty_dataset_and_fan_out(spark):
 
 
 def test_label_distribution_folds_tail_into_other(spark):
-    counts = {f"l{i:02d}": 100 - i for i in range(25)}
-    stats = spark.createDataFrame([(1, counts)], "dataset_id bigint, label_counts map<string,bigint>")
-    rows = sorted(ann.label_distribution(stats, 20).collect(), key=lambda r: r.rank)
+    counts = spark.createDataFrame(
+        [(1, None, 7), *[(1, f"l{i:02d}", 100 - i) for i in range(25)]], "dataset_id bigint, label string, n bigint"
+    )
+    rows = sorted(ann.label_distribution(counts, 20).collect(), key=lambda r: r.rank)
     assert len(rows) == 20
     assert rows[-1].label == "Other" and rows[-1]["count"] == sum(100 - i for i in range(19, 25))
     assert rows[0].label == "l00"
