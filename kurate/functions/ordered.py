@@ -27,7 +27,7 @@ def _segments(df: DataFrame, key: str, first: str, segment_rows: int) -> DataFra
     """``df`` with a segment number: keys up to ``segment_rows`` rows keep
     segment 0; larger keys are cut into ceil(rows / segment_rows) equal-width
     ranges of their first order column (one min/max/count aggregate per key,
-    combined map-side). Equal values share a segment."""
+    combined map-side). Equal values share a segment; nulls, which sort first, have their own."""
     v = F.col(first)
     if dict(df.dtypes)[first] in ("timestamp", "timestamp_ntz"):
         v = F.unix_micros(F.col(first).cast("timestamp"))
@@ -38,7 +38,7 @@ def _segments(df: DataFrame, key: str, first: str, segment_rows: int) -> DataFra
     parts = F.ceil(F.col("_cnt") / F.lit(segment_rows))
     stats = stats.select(key, "_lo", (F.col("_hi") - F.col("_lo")).alias("_span"), parts.alias("_parts"))
     x = x.join(stats, key, "left")
-    seg = F.when(F.col("_parts").isNull() | (F.col("_span") <= 0), F.lit(0)).otherwise(
+    seg = F.when(F.col("_parts").isNull(), F.lit(0)).when(F.col("_v").isNull(), F.lit(-1)).when(F.col("_span") <= 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("_v") - F.col("_lo")) * F.col("_parts") / F.col("_span")), F.col("_parts") - 1)
     )
     return x.withColumn(SEGMENT, seg.cast("int")).drop("_v", "_lo", "_span", "_parts")

@@ -21,3 +21,11 @@ def test_segmented_scan_matches_window(spark):
     want = df.select("*", F.row_number().over(w).alias("rn"), F.lag("s").over(w).alias("prev"),
                      F.lead("s").over(w).alias("nxt"), F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_nulls_sort_first_in_a_segmented_key(spark):
+    df = spark.createDataFrame([(1, None if i % 10 == 0 else i % 50, i) for i in range(300)], "k bigint, t bigint, id bigint")
+    got = ordered_scan(df, "k", ["t", "id"], row_number="rn", lag={"prev": "id"}, segment_rows=40)
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.select("*", F.row_number().over(w).alias("rn"), F.lag("id").over(w).alias("prev"))
+    assert sorted(got.collect(), key=lambda r: r.id) == sorted(want.collect(), key=lambda r: r.id)
