@@ -3,8 +3,10 @@
 Every block of text passes points to the elements around it: one, one for each comma, and
 up to three for length; the nearest container gets them in full, outer ones a
 falling share. An element's points are discounted by the share of its text
-that is links. The best container is kept, with siblings that score well
-enough or read like prose.
+that is links. The best container shows where the main text is. An article's blocks may
+stand in several containers, so everything in the article or main element around it
+is kept, or in the element around all containers that score well, with headings
+and paragraphs beside it. Only lists and boxes that are mostly links are dropped there.
 
 A null page counts as an empty one, with an empty text. Unclosed and wrongly
 nested tags are repaired by closing what stands inside.
@@ -37,20 +39,25 @@ BLOCKS = frozenset(
 ) | LEFT_OUT
 #: Blocks that pass their points to the element around them.
 PARAGRAPHS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAME = regex.compile(r"[a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "left_out", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "left_out", "points", "own_points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool):
         self.tag, self.parent, self.left_out = tag, parent, left_out
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
+        self.points, self.own_points, self.chars, self.link_chars = 0.0, 0.0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.link_chars / max(1, self.chars))
 
+    def own_score(self) -> float:
+        """The score from the element's own blocks alone."""
+        return self.own_points * (1 - self.link_chars / max(1, self.chars))
+
 
 class PageTree(HTMLParser):
     """Blocks of a page in order, each with its element."""
@@ -74,12 +81,13 @@ class PageTree(HTMLParser):
                 element = element.parent
             self.blocks.append((element, text))
             points = 1 + text.count(",") + min(3.0, len(text) / 100)
-            container = element.parent if element.tag in PARAGRAPHS and element.parent else element
-            share, around = 1.0, element
-            while around:
-                around.chars += len(text)
-                around.link_chars += min(len(text), self.pending_link_chars)
-                around = around.parent
+            container = container_of(element)
+            container.own_points += points
+            share, outer = 1.0, element
+            while outer:
+                outer.chars += len(text)
+                outer.link_chars += min(len(text), self.pending_link_chars)
+                outer = outer.parent
             while container:
                 container.points += points * share
                 share *= 0.5
@@ -134,32 +142,57 @@ class PageTree(HTMLParser):
                 self.pending_link_chars += len(data)
 
 
+def container_of(element: Element) -> Element:
+    return element.parent if element.tag in PARAGRAPHS and element.parent else element
+
+
+def around(element: Element) -> list[Element]:
+    """The element and all that enclose it, innermost first."""
+    chain = [element]
+    while chain[-1].parent:
+        chain.append(chain[-1].parent)
+    return chain
+
+
+def text_root(best: Element, containers: dict[Element, None]) -> Element:
+    """The element that holds the whole text of which ``best`` is the best part: the main element
+    around it, or else the innermost around its article and all containers that score well."""
+    chain = around(best)
+    named = [i for i, e in enumerate(chain) if e.tag in ("article", "main")]
+    if named and chain[named[-1]].tag == "main":
+        return chain[named[-1]]
+    least = max(2.0, 0.2 * max(c.own_score() for c in containers))
+    root = named[-1] if named else 0
+    for container in containers:
+        if container.own_score() >= least:
+            enclosing = set(around(container))
+            root = max(root, next(i for i, e in enumerate(chain) if e in enclosing))
+    return chain[root]
+
+
 def main_text(page: str | None) -> str:
     """The page's main text: blocks in page order, one on each line, white space
     inside a block as single spaces."""
     blocks = PageTree(page or "").blocks
-    candidates: dict[Element, None] = {}
-    for element, _ in blocks:
-        container = element.parent if element.tag in PARAGRAPHS and element.parent else element
-        while container:
-            candidates.setdefault(container)
-            container = container.parent
-    if not candidates:
+    if not blocks:
         return ""
-    best = max(candidates, key=Element.score)
+    containers = dict.fromkeys(container_of(element) for element, _ in blocks)
+    best = max(dict.fromkeys(e for c in containers for e in around(c)), key=Element.score)
+    root = text_root(best, containers)
 
-    def kept(element: Element, text: str) -> bool:
-        top = element
-        while top and top is not best and top.parent is not best.parent:
-            top = top.parent
-        if top is best:
+    def kept(element: Element) -> bool:
+        chain = around(element)
+        if best in chain:
             return True
-        if top is None or best.parent is None:
+        container = container_of(element)
+        if element.tag not in HEADINGS and container.link_chars > 0.5 * container.chars:
             return False
-        prose = top.tag == "p" and top.link_chars < 0.25 * top.chars and (top.chars > 80 or text.endswith("."))
-        return prose or top.score() >= max(2.0, 0.2 * best.score())
+        if root in chain:
+            return True
+        beside = root.parent in chain and root.parent is not None
+        return beside and (element.tag in PARAGRAPHS or container.own_score() >= 2)
 
-    return "\n".join(text for element, text in blocks if kept(element, text))
+    return "\n".join(text for element, text in blocks if kept(element))
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -23,3 +23,13 @@ def test_odd_pages(spark):
     rows = {r.page_id: (r.text, r.n_chars) for r in with_main_text(pages).collect()}
     assert rows == {1: ("", 0), 2: ("", 0), 3: ("plain", 5), 4: ("deep", 4), 5: ("x &am", 5)}
     assert with_main_text(pages.limit(0)).count() == 0
+
+
+def test_article_in_several_containers():
+    half = f"<div class=row><div class=text><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div></div>"
+    links = "<div><ul><li><a href=x>Other, story</a></li><li><a href=y>One more</a></li></ul></div>"
+    assert main_text(f"<div>{half}{half}{links}</div>").split("\n") == [LONG] * 6
+    assert main_text(f"<div><article>{half}</article></div>" * 2).split("\n") == [LONG] * 6
+    for tag in ("article", "main", "div"):
+        page = f"<{tag}><h1>Title</h1><section>{f'<p>{LONG}</p>' * 5}</section><section><p>The end.</p></section>{links}</{tag}>"
+        assert main_text(page).split("\n") == ["Title", *[LONG] * 5, "The end."]
