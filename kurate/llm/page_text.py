@@ -8,6 +8,9 @@ stand in several containers, so everything in the article or main element around
 is kept, or in the element around all containers that score well, with headings
 and paragraphs beside it. Only lists and boxes that are mostly links are dropped there.
 
+Menus, adverts, comments and the like are left out by tag or name, but not where the
+mark is on an element around the main text, such as a layout "has-sidebar" or a form.
+
 A null page counts as an empty one, with an empty text. Unclosed and wrongly
 nested tags are repaired by closing what stands inside.
 """
@@ -22,10 +25,13 @@ from pyspark.sql import DataFrame
 
 from kurate.llm.columns import with_text_columns
 
-#: Elements that never hold main text.
-LEFT_OUT = frozenset(
-    "aside button dialog footer form head iframe input menu nav noscript object script select style svg template textarea title".split()
-)
+#: Elements whose content is no text of the page.
+NO_TEXT = frozenset("iframe input script select style svg template textarea title".split())
+#: Elements around the text of many pages, otherwise without main text. A head may lack its end tag.
+WRAPPERS = frozenset("form head".split())
+#: Elements that do not hold main text unless an article or main stands in them.
+ASIDES = frozenset("aside button dialog footer menu nav noscript object".split())
+LEFT_OUT = NO_TEXT | WRAPPERS | ASIDES
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal"
@@ -41,14 +47,18 @@ BLOCKS = frozenset(
 PARAGRAPHS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Those of the names that mark a section of its own even if it holds articles, such as reader comments.
+SECTION_NAMES = frozenset("comment comments disqus promo promoted related respond sponsored".split())
 NAME = regex.compile(r"[a-z]+")
+#: Kinds of marks on elements: a wrapper's may only describe the layout around the main text.
+WRAPPER, SECTION, ASIDE = 1, 2, 3
 
 
 class Element:
-    __slots__ = ("tag", "parent", "left_out", "points", "own_points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "no_text", "mark", "named", "points", "own_points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Element | None, no_text: bool = False, mark: int = 0, named: bool = False):
+        self.tag, self.parent, self.no_text, self.mark, self.named = tag, parent, no_text, mark, named
         self.points, self.own_points, self.chars, self.link_chars = 0.0, 0.0, 0, 0
 
     def score(self) -> float:
@@ -59,56 +69,145 @@ class Element:
         return self.own_points * (1 - self.link_chars / max(1, self.chars))
 
 
+def container_of(element: Element) -> Element:
+    return element.parent if element.tag in PARAGRAPHS and element.parent else element
+
+
+def around(element: Element) -> list[Element]:
+    """The element and all that enclose it, innermost first."""
+    chain = [element]
+    while chain[-1].parent:
+        chain.append(chain[-1].parent)
+    return chain
+
+
+def block_points(text: str) -> float:
+    return 1 + text.count(",") + min(3.0, len(text) / 100)
+
+
+def joined(pieces: list[tuple[Element, str, bool]]) -> tuple[str, int]:
+    """A block's text and how many of its characters are links."""
+    text = " ".join("".join(data for _, data, _ in pieces).split())
+    return text, min(len(text), sum(len(data) for _, data, linked in pieces if linked))
+
+
+def release_wrappers(blocks: list[tuple[Element, list[tuple[Element, str, bool]]]], marked: list[Element]) -> None:
+    """Takes the marks off elements that stand around the main text: those around
+    an article or main, and those with most of the page's points.
+
+    Articles far smaller than the largest, such as teasers, do not count, nor do
+    articles within a section of comments or the like while others are left."""
+    weights: list[tuple[Element, float]] = []
+    inside: dict[Element, float] = {}
+    for element, pieces in blocks:
+        text, link_chars = joined(pieces)
+        if text:
+            points = block_points(text) * (1 - link_chars / len(text))
+            weights.append((element, points))
+            for outer in around(element):
+                inside[outer] = inside.get(outer, 0.0) + points
+
+    def clear(element: Element) -> bool:
+        return not any(e.mark for e in around(element))
+
+    def release(element: Element, marks: tuple[int, ...]) -> None:
+        for outer in around(element):
+            if outer.mark in marks:
+                outer.mark = 0
+
+    articles = [e for e in inside if e.tag == "main" or e.tag == "article" and not e.named]
+    if articles:
+        largest = max(articles, key=inside.__getitem__)
+        for element in articles:
+            if element.tag == "main":
+                release(element, (WRAPPER, SECTION, ASIDE))
+            elif inside[element] >= 0.2 * inside[largest]:
+                release(element, (WRAPPER,))
+        if not any(map(clear, articles)) and 2 * inside[largest] > sum(points for _, points in weights):
+            release(largest, (WRAPPER, SECTION, ASIDE))
+
+    # Points by the innermost mark around them; text in sections and asides does not count.
+    held: dict[Element | None, list[float]] = {}
+    for element, points in weights:
+        marks = [e for e in around(element) if e.mark]
+        if all(e.mark == WRAPPER for e in marks):
+            held.setdefault(marks[0] if marks else None, []).append(points)
+    total = sum(map(sum, held.values()))
+    for element in reversed(marked):  # inner ones first
+        points = held.get(element, [])
+        # A single paragraph is a notice rather than the text, unless the page has no other.
+        if element.mark == WRAPPER and 2 * sum(points) > total and (len(points) > 1 or None not in held):
+            element.mark = 0
+            outer = next((e for e in around(element) if e.mark), None)
+            held.setdefault(outer, []).extend(points)
+    if not any(clear(element) for element, _ in weights):
+        for element in marked:
+            if element.mark == SECTION and clear(element.parent):
+                element.mark = 0
+
+
 class PageTree(HTMLParser):
     """Blocks of a page in order, each with its element."""
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.here = Element("", None, False)
+        self.here = Element("", None)
         self.links = 0
-        self.pending: list[str] = []
-        self.pending_link_chars = 0
-        self.blocks: list[tuple[Element, str]] = []
+        self.marked: list[Element] = []
+        self.pending: list[tuple[Element, str, bool]] = []
+        self.pieces: list[tuple[Element, list[tuple[Element, str, bool]]]] = []
         self.feed(page)
         self.close()
         self.end_block()
+        if self.marked:
+            release_wrappers(self.pieces, self.marked)
+        self.blocks: list[tuple[Element, str]] = []
+        for element, pieces in self.pieces:
+            if self.marked:
+                pieces = [p for p in pieces if not any(e.mark for e in around(p[0]))]
+            self.add_block(element, *joined(pieces))
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.pending).split())
-        if text:
+        if self.pending:
             element = self.here
             while element.parent and element.tag not in BLOCKS:
                 element = element.parent
-            self.blocks.append((element, text))
-            points = 1 + text.count(",") + min(3.0, len(text) / 100)
-            container = container_of(element)
-            container.own_points += points
-            share, outer = 1.0, element
-            while outer:
-                outer.chars += len(text)
-                outer.link_chars += min(len(text), self.pending_link_chars)
-                outer = outer.parent
-            while container:
-                container.points += points * share
-                share *= 0.5
-                container = container.parent
-        self.pending, self.pending_link_chars = [], 0
+            self.pieces.append((element, self.pending))
+            self.pending = []
+
+    def add_block(self, element: Element, text: str, link_chars: int) -> None:
+        if not text:
+            return
+        self.blocks.append((element, text))
+        points = block_points(text)
+        container = container_of(element)
+        container.own_points += points
+        for outer in around(element):
+            outer.chars += len(text)
+            outer.link_chars += link_chars
+        share = 1.0
+        for outer in around(container):
+            outer.points += points * share
+            share *= 0.5
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
             self.leave("p")
         elif tag == "br":
-            self.pending.append(" ")
+            self.pending.append((self.here, " ", False))
         if tag in EMPTY:
             return
-        left_out = self.here.left_out or tag in LEFT_OUT
-        if tag == "header":  # a page's header, not an article's
-            left_out = left_out or not self.inside({"article", "main"})
-        if not left_out and tag not in ("html", "body", "article", "main"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            left_out = bool(named) and not LEFT_OUT_NAMES.isdisjoint(NAME.findall(named.lower()))
-        self.here = Element(tag, self.here, left_out)
+        mark = WRAPPER if tag in WRAPPERS else ASIDE if tag in ASIDES else 0
+        if tag == "header" and not self.inside({"article", "main"}):  # a page's header, not an article's
+            mark = ASIDE
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        words = LEFT_OUT_NAMES.intersection(NAME.findall(names.lower())) if names else ()
+        if words and not mark and tag not in ("html", "body", "article", "main"):
+            mark = WRAPPER if SECTION_NAMES.isdisjoint(words) else SECTION
+        self.here = Element(tag, self.here, self.here.no_text or tag in NO_TEXT, mark, bool(words))
+        if mark:
+            self.marked.append(self.here)
         self.links += tag == "a"
 
     def inside(self, tags: set[str]) -> bool:
@@ -136,22 +235,8 @@ class PageTree(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.here.left_out:
-            self.pending.append(data)
-            if self.links:
-                self.pending_link_chars += len(data)
-
-
-def container_of(element: Element) -> Element:
-    return element.parent if element.tag in PARAGRAPHS and element.parent else element
-
-
-def around(element: Element) -> list[Element]:
-    """The element and all that enclose it, innermost first."""
-    chain = [element]
-    while chain[-1].parent:
-        chain.append(chain[-1].parent)
-    return chain
+        if not self.here.no_text:
+            self.pending.append((self.here, data, self.links > 0))
 
 
 def text_root(best: Element, containers: dict[Element, None]) -> Element:

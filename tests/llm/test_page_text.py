@@ -33,3 +33,27 @@ def test_article_in_several_containers():
     for tag in ("article", "main", "div"):
         page = f"<{tag}><h1>Title</h1><section>{f'<p>{LONG}</p>' * 5}</section><section><p>The end.</p></section>{links}</{tag}>"
         assert main_text(page).split("\n") == ["Title", *[LONG] * 5, "The end."]
+
+
+def test_marks_on_elements_around_the_text():
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    side = f'<div class="sidebar"><p>{LONG}</p></div><footer><p>{LONG}</p></footer>'
+    kept = ["Title", LONG, LONG]
+    for start, end in (
+        ('<div class="content-sidebar-wrap"><main>', "</main>{}</div>"),
+        ('<div class="layout has-sidebar"><article>', "</article>{}</div>"),
+        ('<div class="layout has-sidebar"><div>', "</div>{}</div>"),
+        ("<form><div>", "</div>{}</form>"),
+        ('<form><div class="has-comments"><article>', "</article>{}</div></form>"),
+        ("<head><title>T</title><div>", "</div>{}"),
+    ):
+        assert main_text(start + text + end.format(side)).split("\n") == kept, start
+
+
+def test_comments_and_notices_stay_out():
+    # Reader comments and a notice made up for the test; they are longer than the text.
+    comments = f'<section id="comments"><ol>{f"<li><article class=comment-body><p>{LONG}</p></article></li>" * 9}</ol></section>'
+    notice = '<div class="cookie-notice"><p>We use cookies, really, many, many, of them.</p></div>'
+    for tag in ("article", "div"):
+        assert main_text(f"{notice}<{tag}><p>A short story.</p></{tag}>{comments}") == "A short story."
+    assert main_text("<nav><p>Menu</p></nav><footer>&copy; me</footer>") == ""
