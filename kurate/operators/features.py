@@ -1,67 +1,35 @@
-"""Embedding runs: pick the samples to embed, read their first image, encode
-it and merge the vectors into the feature table."""
+"""Embedding runs: pick the samples to embed, take their first image's vector
+and merge the vectors into the feature table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kurate.operators.vectors import embedding_candidates, upsert_sample_features
-from kurate.sources.images import encode_image
-from kurate.sources.uris import data_uri_bytes
-
-ENCODED_SCHEMA = T.StructType(
-    [
-        T.StructField("sample_id", T.LongType()),
-        T.StructField("dataset_id", T.LongType()),
-        T.StructField("embedding", T.ArrayType(T.FloatType())),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        vecs, errs = [], []
-        for b in pdf["image"]:
-            v = encode_image(bytes(b)) if b is not None else None
-            vecs.append(v)
-            errs.append(None if v is not None else ("missing image bytes" if b is None else "unreadable image"))
-        yield pd.DataFrame({"sample_id": pdf["sample_id"], "dataset_id": pdf["dataset_id"], "embedding": vecs, "error": errs})
 
 
 def extract_features(
     samples: DataFrame,
     sample_features: DataFrame,
+    image_vectors: DataFrame,
     embed_model: str = "enc-small-v2",
     force: bool = False,
-    object_bytes: DataFrame | None = None,
     computed_at=None,
 ):
-    """Run the embedding encoder over the samples that need it.
+    """Give the samples that need it the vector of their first image.
 
+    ``image_vectors`` (uri, embedding) has one row for each readable image.
     Returns ``(new_features, report)``: new feature rows (sample_id,
     embedding, embed_model, computed_at) and per dataset the samples
     considered (``count``), encoded (``computed``) and skipped (current,
-    without image, or unreadable). Inline ``data:`` URIs carry their bytes;
-    other URIs are looked up in ``object_bytes`` (uri, content), e.g. a
-    ``binaryFile`` read of the object store."""
+    without image, or unreadable)."""
     cands = embedding_candidates(samples, sample_features, embed_model, force)
     todo = cands.where(F.col("action") == "compute")
-    img = data_uri_bytes(F.col("uri"))
-    todo = todo.withColumn("image", img)
-    if object_bytes is not None:
-        ob = object_bytes.select(F.col(object_bytes.columns[0]).alias("uri"), F.col(object_bytes.columns[1]).alias("_obj"))
-        todo = todo.join(ob, "uri", "left").withColumn("image", F.coalesce("image", "_obj")).drop("_obj")
-    encoded = todo.select("sample_id", "dataset_id", "image").mapInPandas(_encode, ENCODED_SCHEMA)
+    encoded = todo.join(image_vectors, "uri")
     ts = F.current_timestamp() if computed_at is None else F.lit(computed_at).cast("timestamp")
-    new = encoded.where(F.col("error").isNull()).select("sample_id", "embedding", F.lit(embed_model).alias("embed_model"),
-                                                         ts.alias("computed_at"))
-    done = encoded.groupBy("dataset_id").agg(F.count_if(F.col("error").isNull()).alias("computed"))
+    new = encoded.select("sample_id", "embedding", F.lit(embed_model).alias("embed_model"), ts.alias("computed_at"))
+    done = encoded.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("computed"))
     seen = cands.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("count"))
     report = seen.join(done, "dataset_id", "left").select(
         "dataset_id", F.col("count").cast("long"), F.coalesce("computed", F.lit(0)).cast("long").alias("computed"),

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from kurate.functions.columns import compact_timestamp, first_resolved, parse_iso_timestamp
 from kurate.operators import checks, models, predictions
-from kurate.sources.images import encode_image, read_image_embeddings
+from kurate.sources.images import read_image_embeddings
+
+# A grey JPEG of 8 by 8 pixels made up for the test.
+GREY_JPEG = (
+    "/9j/4AAQSkZJRgABAgAAAQABAAD/2wBDAAgGBgcGBQgHBwcJCQgKDBQNDAsLDBkSEw8UHRofHh0aHBwgJC4nICIsIxwcKDcpLDAxNDQ0Hyc5PT"
+    "gyPC4zNDL/wAALCAAIAAgBAREA/8QAHwAAAQUBAQEBAQEAAAAAAAAAAAECAwQFBgcICQoL/8QAtRAAAgEDAwIEAwUFBAQAAAF9AQIDAAQRBRIh"
+    "MUEGE1FhByJxFDKBkaEII0KxwRVS0fAkM2JyggkKFhcYGRolJicoKSo0NTY3ODk6Q0RFRkdISUpTVFVWV1hZWmNkZWZnaGlqc3R1dnd4eXqDhI"
+    "WGh4iJipKTlJWWl5iZmqKjpKWmp6ipqrKztLW2t7i5usLDxMXGx8jJytLT1NXW19jZ2uHi4+Tl5ufo6erx8vP09fb3+Pn6/9oACAEBAAA/APNq"
+    "/9k="
+)
 
 
 def _png(width, height, rgb):
@@ -23,11 +32,20 @@ def _png(width, height, rgb):
         chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
 
 
-def test_flat_images_embed_equally():
-    small, large = encode_image(_png(8, 8, (10, 200, 30))), encode_image(_png(224, 224, (10, 200, 30)))
+def _embed(spark, *images):
+    d = tempfile.mkdtemp(prefix="run-img-", dir="/tmp")
+    for i, data in enumerate(images):
+        with open(os.path.join(d, str(i)), "wb") as f:
+            f.write(data)
+    rows = read_image_embeddings(spark, d, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
+    return [r.embedding for r in sorted(rows, key=lambda r: int(os.path.basename(r.path)))]
+
+
+def test_flat_images_embed_equally(spark):
+    small, large, broken = _embed(spark, _png(8, 8, (10, 200, 30)), _png(224, 224, (10, 200, 30)), b"not a png")
     assert len(small) == 64 and all(abs(x - 1 / 8) < 1e-12 for x in small)
     assert all(abs(a - b) < 1e-12 for a, b in zip(small, large))
-    assert encode_image(b"not a png") is None
+    assert broken is None
 
 
 def test_image_files(spark):
@@ -36,7 +54,7 @@ def test_image_files(spark):
         f.write(_png(3, 5, (1, 2, 3)))
     with open(os.path.join(d, "b.png"), "wb") as f:
         f.write(b"broken")
-    rows = {os.path.basename(r.path): r for r in read_image_embeddings(spark, d).collect()}
+    rows = {os.path.basename(r.path): r for r in read_image_embeddings(spark, d, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()}
     assert rows["a.png"].error is None and len(rows["a.png"].embedding) == 64
     assert rows["b.png"].error == "unreadable image"
 
@@ -95,7 +113,7 @@ def test_trained_model_metadata_overlay(spark):
     assert r[2] == {}
 
 
-def test_png_checksum_tolerance_and_short_data():
+def test_png_checksum_tolerance_and_short_data(spark):
     # PNGs made up for the test. A wrong zlib checksum after complete pixel
     # data is tolerated; pixel data shorter than the header declares is not.
     good = _png(2, 2, (9, 9, 9))
@@ -103,8 +121,33 @@ def test_png_checksum_tolerance_and_short_data():
     length = int.from_bytes(good[idat - 4:idat], "big")
     end = idat + 4 + length
     bad_sum = good[:end - 4] + bytes(b ^ 0xFF for b in good[end - 4:end]) + good[end:]
-    assert encode_image(bad_sum) == encode_image(good) and encode_image(good) is not None
     import base64
 
     short = base64.b64decode("iVBORw0KGgoAAAANSUhEUgAAAAEAAAABCAYAAAAfFcSJAAAADUlEQVR4nGNg73AAAAAQABAA==")
-    assert encode_image(short) is None
+    tolerated, whole, cut = _embed(spark, bad_sum, good, short)
+    assert tolerated == whole and whole is not None
+    assert cut is None
+
+
+def test_extract_features_reads_objects_and_stores_vectors(spark):
+    import base64
+
+    from kurate.plans.maintenance import extract_features
+
+    # Images and tables made up for the test.
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{d}/bucket/ds 1")
+    with open(f"{d}/bucket/ds 1/a+b.png", "wb") as f:
+        f.write(_png(9, 9, (1, 2, 3)))
+    with open(f"{d}/bucket/grey.jpg", "wb") as f:
+        f.write(base64.b64decode(GREY_JPEG))
+    inline = "data:image/png;base64," + base64.b64encode(_png(2, 2, (5, 5, 5))).decode()
+    uris = ["s3://raw/ds 1/a+b.png", "s3://raw/grey.jpg", inline, "s3://raw/missing.png", inline]
+    spark.createDataFrame([(i, 1, [u]) for i, u in enumerate(uris)], "sample_id bigint, dataset_id bigint, image_uris array<string>"
+                          ).write.parquet(f"{d}/samples.parquet")
+    spark.createDataFrame([], "sample_id bigint, embedding array<float>, embed_model string, computed_at timestamp"
+                          ).write.parquet(f"{d}/sample_features.parquet")
+    report = extract_features(spark, d, out_path=f"{d}/out", locations={"s3://raw": f"{d}/bucket"}).collect()
+    assert [tuple(r) for r in report] == [(1, 5, 4, 1)]
+    stored = {r.sample_id: r.embedding for r in spark.read.parquet(f"{d}/out").collect()}
+    assert sorted(stored) == [0, 1, 2, 4] and all(abs(x - 1 / 8) < 1e-6 for v in stored.values() for x in v)
