@@ -31,12 +31,12 @@ def keyset_page(df: DataFrame, key: str, after=None, limit: int = 100) -> DataFr
     return df.orderBy(key).limit(limit)
 
 
-def sort_table(df: DataFrame, column: str, descending: bool = False, cap: int | None = 100,
+def sort_table(df: DataFrame, column: str, descending: bool = False, cap: int | None = None,
                cap_before_sort: bool = True) -> DataFrame:
     """Sort by one column with nulls last in both directions; numbers compare
-    numerically when every non-null value is numeric, else as text. With
-    ``cap_before_sort`` the first ``cap`` rows are taken before sorting, as
-    the table widget does."""
+    numerically when every non-null value is numeric, else as text. All rows are
+    kept unless ``cap`` is given. With ``cap_before_sort`` any ``cap`` rows are
+    taken before sorting, as the table widget does, else the first in order."""
     numeric = dict(df.dtypes)[column] in ("int", "bigint", "double", "float", "smallint", "tinyint") or \
         dict(df.dtypes)[column].startswith("decimal")
     if cap is not None and cap_before_sort:

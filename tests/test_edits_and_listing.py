@@ -57,6 +57,11 @@ def test_sort_table_nulls_last_both_ways(spark):
     assert [r.v for r in listing.sort_table(df, "v", descending=True).collect()] == [3, 1, None]
 
 
+def test_sort_table_keeps_all_rows(spark):
+    assert [r.id for r in listing.sort_table(spark.range(250), "id", descending=True).collect()] == list(range(249, -1, -1))
+    assert listing.sort_table(spark.range(250), "id", cap=100).count() == 100
+
+
 def test_list_page_and_keyset(spark):
     df = spark.range(10).withColumnRenamed("id", "k")
     page = listing.list_page(df, [F.col("k")], offset=3, limit=4).collect()
