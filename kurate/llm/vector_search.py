@@ -72,7 +72,8 @@ class VantageTree:
         return out
 
     def search(self, queries: np.ndarray, k: int, relaxation: float) -> np.ndarray:
-        """Places of each query's ``k`` nearest vectors, -1 where there are fewer."""
+        """Places of each query's ``k`` nearest vectors, -1 where there are fewer.
+        Of equal scores the smaller places are taken."""
         bounds = self.bounds(queries)
         order = np.argsort(bounds, axis=1, kind="stable")
         squared = (queries**2).sum(axis=1)
@@ -94,6 +95,10 @@ class VantageTree:
                 places = np.hstack([found[group], np.broadcast_to(members, (len(group), len(members)))])
                 top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
                 top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), axis=1), 1)
+                last = np.take_along_axis(scores, top[:, -1:], 1)
+                tied = np.flatnonzero((scores >= last).sum(axis=1) > k)
+                if len(tied):
+                    top[tied] = np.lexsort((places[tied], -scores[tied]), axis=1)[:, :k]
                 best[group], found[group] = np.take_along_axis(scores, top, 1), np.take_along_axis(places, top, 1)
         return found
 
@@ -112,6 +117,9 @@ def _search_shard(k: int, relaxation: float):
         # always suffices, as a query leaves out only itself.
         rows = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * 8}").ravel()
         _, first, copy_of = np.unique(rows, return_index=True, return_inverse=True)
+        # Numbered by smallest id, which decides between equal scores.
+        by_id = np.argsort(first)
+        first, copy_of = first[by_id], np.argsort(by_id)[copy_of]
         by_vector = np.argsort(copy_of, kind="stable")
         starts = np.searchsorted(copy_of[by_vector], np.arange(len(first)))
         counts = np.minimum(np.bincount(copy_of), k + 1)

@@ -40,3 +40,15 @@ def test_tree_recall_and_pruning():
 
 def test_empty_table(vectors):
     assert vector_search.nearest(vectors[1].limit(0), "id % 20 = 0").count() == 0
+
+
+def test_ties_of_different_vectors_go_to_the_smaller_id(spark):
+    draw = np.random.default_rng(5)
+    points = draw.integers(0, 2, size=(900, 12)).astype(float)
+    points[:, 0] = 1.0
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest(table, "id % 20 = 0", k=7).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for query in range(0, 900, 20):
+        assert found[query] == sorted({*range(900)} - {query}, key=lambda i: (-points[query] @ points[i], i))[:7]
