@@ -147,10 +147,15 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` (doc_id, text, any other columns) with one document of each
-    near-duplicate group: the one with the smallest doc_id. Of equal texts under
-    that doc_id, one stays; rows without a doc_id all stay."""
-    grouped = group_near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
-    first = saved(grouped.where("id = component_id").select(F.col("id").alias("_first")).distinct())
-    kept = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-    once = kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
-    return once.union(docs.where("doc_id IS NULL"))
+    near-duplicate group: the one with the smallest doc_id, or where none has
+    a doc_id the one with the smallest hash of its text. Of equal texts under
+    that doc_id, one stays."""
+    text_hash = F.xxhash64("text")
+    # Rows without a doc_id are told apart by their text and come last.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.when(F.col("doc_id").isNull(), text_hash).alias("text_hash"))
+    grouped = group_near_duplicates(docs.select(key.alias("key"), "text"), id_col="key", shingle_words=shingle_words, max_distance=max_distance)
+    first = saved(grouped.where("id = component_id").select("id.*").distinct())
+    first = first.select(F.col("doc_id").alias("_first"), F.col("text_hash").alias("_first_hash"))
+    named = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
+    unnamed = docs.where("doc_id IS NULL").join(first.where("_first IS NULL"), text_hash == F.col("_first_hash"), "left_semi")
+    return named.union(unnamed).withColumn("_text", text_hash).dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -62,5 +62,13 @@ def test_one_document_of_each_group_stays(spark, documents):
     docs = docs.union(spark.createDataFrame([(2, "same id but quite another text this time", "en", "s", "x"), (None, text, "en", "s", "x")], docs.schema))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id if r.doc_id is not None else -1) for r in kept.collect()) == [-1, 0, 2, 2, 3]
+    assert sorted((r.doc_id if r.doc_id is not None else -1) for r in kept.collect()) == [0, 2, 2, 3]
     assert simhash.group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_leave_one_of_each_group(spark):
+    # Texts made up for the test.
+    one, two = "the quick brown fox jumps over the lazy dog near the river bank", "an unrelated note about trains that run late in winter"
+    rows = [(None, one), (None, one), (None, one.upper()), (None, two), (7, two), (None, two)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, one), (7, two)]
