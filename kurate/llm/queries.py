@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from kurate.llm import (
     bpe,
+    collocations,
+    exact_dedup,
     mixing,
     page_text,
     quality_model,
@@ -20,7 +22,7 @@ from kurate.llm import (
     vector_search,
 )
 from kurate.session import scratch_path
-from kurate.sources.tables import read_table
+from kurate.sources.tables import read_table, table_path
 
 #: A fixed quarter of the documents, by id, that no classifier learns from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
@@ -108,3 +110,17 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", "content_score", "metadata_score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=100, inside_percent=100, first=2000)
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal but for blanks, and which of them stays."""
+    state = scratch_path(spark, "exact_dedup", uuid.uuid4().hex)
+    groups = exact_dedup.group_duplicates(spark, table_path(tables_dir, "documents"), state)
+    return groups.select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
