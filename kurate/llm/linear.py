@@ -9,8 +9,28 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -35.0, 35.0)))
 
 
+class SparseRows:
+    """A matrix given by the columns in which each row is not 0, and one value for
+    each column. Takes part in ``@`` with vectors on either side."""
+
+    __array_ufunc__ = None  # numpy leaves products to this class
+    dtype = np.dtype(float)
+
+    def __init__(self, columns: list[np.ndarray], values: np.ndarray):
+        self.columns = np.concatenate(columns) if columns else np.zeros(0, np.int64)
+        self.row = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
+        self.values = values
+        self.shape = (len(columns), len(values))
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, (vector * self.values)[self.columns], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, vector[self.row], self.shape[1]) * self.values
+
+
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 400, rate: float = 0.05
+    features: np.ndarray | SparseRows, labels: np.ndarray, penalty: float = 1.0, steps: int = 400, rate: float = 0.05
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept by full-batch Adam on the logistic loss with an L2
     ``penalty`` for the data set; the same input gives the same model."""

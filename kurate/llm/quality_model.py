@@ -3,11 +3,11 @@
 One view is the text's content: how often kinds of characters follow each other
 and how much the words repeat. The other is the page's metadata: source, language,
 length and line layout. In each round both classifiers label the unlabelled
-documents they are surest of, and the other one learns from those labels.
+documents they are surest of among all of the table, and the other one learns from those labels.
 In the end both scores are calibrated together on labelled documents kept apart, and all
 documents are scored in one map step.
 
-Fitting uses at most ``fit_rows`` labelled and as many unlabelled documents. Nulls
+Fitting uses at most ``fit_rows`` labelled documents. Nulls
 count as empty texts and as a source or language of their own. With labels of one
 class only, every score is the smoothed share of good documents.
 """
@@ -85,50 +85,8 @@ class Model(NamedTuple):
     intercept: float
 
 
-def co_train(
-    views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = 5, share: float = 0.05, sure: float = 0.9
-) -> Model | float:
-    """Fits both views; ``labels`` holds 1, 0 or -1 (unlabelled) for each row.
-
-    Each round, a classifier hands on the surest ``share`` of the unlabelled rows,
-    split by its classes' shares, as far as it is at least ``sure`` of them."""
-    known = np.flatnonzero(labels >= 0)
-    apart, learned = known[::4], np.delete(known, np.arange(0, len(known), 4))
-    if min(np.bincount(labels[learned], minlength=2)) == 0 or min(np.bincount(labels[apart], minlength=2)) == 0:
-        share_good = (labels[known].sum() + 1) / (len(known) + 2)
-        return float(share_good)
-    spread = [(v.mean(axis=0), v.std(axis=0) + 1e-3) for v in views]
-    given = [labels.copy(), labels.copy()]  # what each view learns from
-    for taught in given:
-        taught[apart] = -1
-    pool = np.flatnonzero(labels < 0)
-    good = labels[learned].mean()
-    for _ in range(rounds + 1):
-        fitted = [_fit(v[t >= 0], t[t >= 0], *s) for v, t, s in zip(views, given, spread)]
-        for view, features, other in zip(fitted, views, reversed(given)):
-            open_ = pool[other[pool] < 0]
-            chance = sigmoid(_logit(view, features[open_]))
-            best = np.argsort(-chance, kind="stable")
-            count = share * len(pool)
-            high, low = best[: round(count * good)], best[::-1][: round(count * (1 - good))]
-            other[open_[high[chance[high] >= sure]]] = 1
-            other[open_[low[chance[low] <= 1 - sure]]] = 0
-    logits = np.column_stack([_logit(view, features[apart]) for view, features in zip(fitted, views)])
-    return Model(*fitted, *fit_logistic(logits, labels[apart]))
-
-
-def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 10_000) -> Model | float:
-    """A model from ``docs`` (doc_id, text, lang, source) and ``labels`` (doc_id, quality).
-
-    ``fit_rows`` bounds the labelled rows, and again the unlabelled ones; both are
-    those with the smallest hashed ids."""
-    first = F.xxhash64("doc_id")
-    marked = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    marked = saved(marked.orderBy(first, "doc_id").limit(fit_rows))
-    others = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(first, "doc_id").limit(2 * fit_rows)
-    others = others.distinct().join(F.broadcast(marked), "doc_id", "left_anti").orderBy(first, "doc_id").limit(fit_rows)
-    chosen = saved(marked.union(others.select("doc_id", F.lit(-1).alias("quality"))))
-    sample = docs.select("doc_id", *INPUTS).join(F.broadcast(chosen), "doc_id")
+def _views(docs: DataFrame) -> DataFrame:
+    """``docs`` with both views of each document."""
 
     def start():
         def compute(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> dict[str, list]:
@@ -139,11 +97,73 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 10_000) -> Model | f
 
         return compute
 
-    rows = with_text_columns(sample, INPUTS, "content array<double>, metadata array<double>", start)
-    rows = rows.select("doc_id", "quality", "content", "metadata").toPandas().sort_values("doc_id", kind="stable")
-    if rows.empty:
-        return 0.5
-    return co_train((np.stack(rows["content"]), np.stack(rows["metadata"])), rows["quality"].to_numpy().astype(int))
+    return with_text_columns(docs, INPUTS, "content array<double>, metadata array<double>", start)
+
+
+def _surest(others: DataFrame, views: list[View], counts: tuple[int, int], sure: float) -> list[pd.DataFrame]:
+    """For each view, the documents of ``others`` that it is surest are good
+    and not good, at most ``counts`` of either, with both views' features."""
+    shared = others.sparkSession.sparkContext.broadcast([tuple(v) for v in views])
+
+    def start():
+        def compute(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> dict[str, np.ndarray]:
+            if not len(texts):
+                return {"chance_0": np.zeros(0), "chance_1": np.zeros(0)}
+            content = np.stack([content_view(t) for t in texts])
+            metadata = np.stack([metadata_view(*x) for x in zip(texts, langs, sources)])
+            return {f"chance_{i}": sigmoid(_logit(v, f)) for i, (v, f) in enumerate(zip(shared.value, (content, metadata)))}
+
+        return compute
+
+    scored = saved(with_text_columns(others, INPUTS, "chance_0 double, chance_1 double", start).select("doc_id", "chance_0", "chance_1"))
+    chosen = []
+    for view in range(2):
+        chance = F.col(f"chance_{view}")
+        for label, (count, far) in enumerate(zip(counts, (chance, -chance))):
+            enough = chance >= sure if label else chance <= 1 - sure
+            best = scored.where(enough).orderBy(far, F.xxhash64("doc_id"), "doc_id").limit(count)
+            chosen.append(best.select("doc_id", F.lit(view).alias("view"), F.lit(label).alias("label")))
+    picked = saved(chosen[0].union(chosen[1]).union(chosen[2]).union(chosen[3]))
+    rows = _views(others.join(F.broadcast(picked), "doc_id")).select("view", "label", "content", "metadata").toPandas()
+    return [rows[rows["view"] == view] for view in range(2)]
+
+
+def fit(
+    docs: DataFrame, labels: DataFrame, fit_rows: int = 10_000, rounds: int = 3, share: float = 0.25, sure: float = 0.9
+) -> Model | float:
+    """A model from ``docs`` (doc_id, text, lang, source) and ``labels`` (doc_id, quality).
+
+    ``fit_rows`` bounds the labelled rows (those with the smallest hashed ids). In each of the ``rounds``,
+    both views score all unlabelled documents. Each hands on its surest ones, up to ``share`` times the number
+    of labelled rows per round, split by the classes' shares, as far as it is at least ``sure`` of them."""
+    marked = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    marked = saved(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", *INPUTS)
+    rows = _views(texts.join(F.broadcast(marked), "doc_id")).select("doc_id", "quality", "content", "metadata").toPandas()
+    rows = rows.sort_values("doc_id", kind="stable")
+    known = rows["quality"].to_numpy().astype(int)
+    apart = np.arange(len(rows)) % 4 == 0
+    if any(min(np.bincount(known[part], minlength=2)) == 0 for part in (apart, ~apart)):
+        return float((known.sum() + 1) / (len(known) + 2))
+
+    views = [np.stack(rows["content"]), np.stack(rows["metadata"])]
+    spread = [(v.mean(axis=0), v.std(axis=0) + 1e-3) for v in views]
+    good = known[~apart].mean()
+    count = share * len(known)
+    others = texts.join(F.broadcast(marked), "doc_id", "left_anti")
+    taught = [(views[i][~apart], known[~apart]) for i in range(2)]  # what each view learns from
+    fitted = [_fit(*t, *s) for t, s in zip(taught, spread)]
+    for number in range(1, rounds + 1):
+        # Later rounds hand on more documents, chosen anew by the better classifiers.
+        counts = (round(number * count * (1 - good)), round(number * count * good))
+        for view, surest in enumerate(_surest(others, fitted, counts, sure)):
+            other = 1 - view
+            if len(surest):
+                features = np.stack(surest[("content", "metadata")[other]])
+                taught[other] = (np.vstack([views[other][~apart], features]), np.append(known[~apart], surest["label"]))
+        fitted = [_fit(*t, *s) for t, s in zip(taught, spread)]
+    logits = np.column_stack([_logit(view, features[apart]) for view, features in zip(fitted, views)])
+    return Model(*fitted, *fit_logistic(logits, known[apart]))
 
 
 def score(docs: DataFrame, model: Model | float) -> DataFrame:

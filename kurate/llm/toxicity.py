@@ -3,9 +3,9 @@
 The presence of each hashed n-gram (3 to 6 characters, lower case) is a feature scaled by its naive
 Bayes log-count ratio, log P(n-gram | toxic) - log P(n-gram | clean), and a
 logistic regression weighs the scaled features. Only n-grams whose counts differ
-significantly between the classes are used, the most telling of either class.
+significantly between the classes are used.
 
-Fitting uses at most ``fit_rows`` labelled rows and ``features`` n-grams; equal texts count once. Scoring reads every whole text
+Fitting uses at most ``fit_rows`` labelled rows; equal texts count once. Scoring reads every whole text
 in one map step. A null text scores as an empty one: the intercept alone.
 Labelled rows without a text or label are ignored; with no labelled row of one
 class the score is the smoothed share of toxic rows. A label table may repeat
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kurate.llm.columns import with_text_columns
-from kurate.llm.linear import fit_logistic, sigmoid
+from kurate.llm.linear import SparseRows, fit_logistic, sigmoid
 from kurate.llm.storage import saved
 
 BITS = 18
@@ -80,22 +80,11 @@ def _significance(toxic, clean, n_toxic: int, n_clean: int) -> np.ndarray:
     return 2 * total
 
 
-def _most_telling(significance: np.ndarray, ratios: np.ndarray, features: int) -> np.ndarray:
-    """Places of the significant n-grams, at most half of ``features`` for each
-    class, so that many copies of one text cannot crowd out the other class."""
-    chosen = []
-    for side in (ratios > 0, ratios < 0):
-        places = np.flatnonzero(side & (significance >= SIGNIFICANT))
-        chosen.append(places[np.argsort(-significance[places], kind="stable")][: features // 2])
-    return np.sort(np.concatenate(chosen))
-
-
-def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, features: int = 1000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> Model:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     ``fit_rows`` bounds the labelled rows used (those with the smallest hashed
-    ids), so their ids can be broadcast; the regression's matrix has ``fit_rows``
-    times ``features`` cells."""
+    ids), so their ids can be broadcast and the n-grams they hold fit in memory."""
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -119,22 +108,21 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, features: in
     found = found[found["bucket"] >= 0].sort_values("bucket")
     clean, toxic = found["clean"].to_numpy(), found["toxic"].to_numpy()
     ratios = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    telling = _most_telling(_significance(toxic, clean, n_toxic, n_clean), ratios, features)
+    telling = _significance(toxic, clean, n_toxic, n_clean) >= SIGNIFICANT
     buckets, ratios = found["bucket"].to_numpy()[telling], ratios[telling]
 
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(1 << BITS, bool)
+        place = np.full(1 << BITS, -1, np.int32)
+        place[buckets] = np.arange(len(buckets))
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                seen[:] = False
-                seen[ngrams(text)] = True
-                rows.append(np.packbits(seen[buckets]).tobytes())
+                found = np.unique(place[ngrams(text)])
+                rows.append(found[found >= 0].tobytes())
             yield pd.DataFrame({"held": rows, "toxic": batch["toxic"]})
 
     rows = sample.mapInPandas(held, "held binary, toxic int").toPandas()
-    packed = np.frombuffer(b"".join(rows["held"]), np.uint8).reshape(len(rows), -1)
-    matrix = np.unpackbits(packed, axis=1, count=len(buckets)) * ratios.astype(np.float32)
+    matrix = SparseRows([np.frombuffer(h, np.int32) for h in rows["held"]], ratios)
     learned, intercept = fit_logistic(matrix, rows["toxic"].to_numpy().astype(float))
     weights[buckets] = learned * ratios
     return Model(weights, intercept)

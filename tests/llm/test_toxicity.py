@@ -24,3 +24,13 @@ def test_odd_rows_get_scores(spark, documents, empty_documents):
     scores = [r.score for r in toxicity.score(documents([None, "", "x" * 200_000]), model).collect()]
     assert np.allclose(scores, 2 / 3)
     assert toxicity.score(empty_documents, model).count() == 0
+
+
+def test_no_significant_part_is_left_out(spark, documents):
+    # Thirty made-up insults; each must count, however many there are.
+    insults = [f"{a}{b}ox{a}z{b}ug" for a in "bcdfgk" for b in "aeiou"]
+    texts = [f"the river runs past {i % 7} old houses" + (f" {insults[i % 60]}" if i % 60 < 30 else "") for i in range(3000)]
+    labels = spark.createDataFrame([(i, int(i % 60 < 30)) for i in range(3000)], "doc_id long, toxic int")
+    model = toxicity.fit(documents(texts), labels)
+    found = toxicity.score(documents([f"a boat {w}" for w in insults] + ["a boat"]), model).orderBy("doc_id").collect()
+    assert all(r.score >= 0.5 for r in found[:-1]) and found[-1].score < 0.5
