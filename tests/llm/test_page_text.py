@@ -1,3 +1,5 @@
+import time
+
 from kurate.llm.page_text import main_text, with_main_text
 
 LONG = "A sentence of the story, with some commas, that goes on for long enough to count as prose in any page."
@@ -32,7 +34,8 @@ def test_article_in_several_containers():
     assert main_text(f"<div><article>{half}</article></div>" * 2).split("\n") == [LONG] * 6
     for tag in ("article", "main", "div"):
         page = f"<{tag}><h1>Title</h1><section>{f'<p>{LONG}</p>' * 5}</section><section><p>The end.</p></section>{links}</{tag}>"
-        assert main_text(page).split("\n") == ["Title", *[LONG] * 5, "The end."]
+        # What an article holds is its text; beside other text, a list of links is not.
+        assert main_text(page).split("\n") == ["Title", *[LONG] * 5, "The end.", *(["Other, story", "One more"] if tag != "div" else [])]
 
 
 def test_marks_on_elements_around_the_text():
@@ -57,3 +60,18 @@ def test_comments_and_notices_stay_out():
     for tag in ("article", "div"):
         assert main_text(f"{notice}<{tag}><p>A short story.</p></{tag}>{comments}") == "A short story."
     assert main_text("<nav><p>Menu</p></nav><footer>&copy; me</footer>") == ""
+
+
+def test_an_article_keeps_its_references_and_loses_neighbours():
+    references = '<section><h2>References</h2><ul><li><a href=x>First source</a></li><li><a href=y>Second</a></li></ul></section>'
+    text = f'<h1>Title</h1><section><p>{LONG}</p><p class="share-price">Up 3%</p><p><a href=z>A paragraph that is one link</a></p></section>'
+    more = f'<div class="stories"><h3>More stories</h3><p>{LONG}</p><p>{LONG}</p></div><div class="share-box"><p>Share, share, share</p></div>'
+    page = f"<body><div><article>{text}{references}</article>{more}</div></body>"
+    assert main_text(page).split("\n") == ["Title", LONG, "Up 3%", "A paragraph that is one link", "References", "First source", "Second"]
+
+
+def test_deep_pages_take_linear_time():
+    began = time.process_time()
+    for tag in ("div", "span", "article", 'div class="sidebar"', "a"):
+        assert LONG in main_text(f"<{tag}>" * 100_000 + f"<p>{LONG}</p>" * 3 + f"</{tag.split()[0]}>" * 50_000 + "<i>x</p></b>" * 1000)
+    assert time.process_time() - began < 60
