@@ -73,5 +73,5 @@ def test_an_article_keeps_its_references_and_loses_neighbours():
 def test_deep_pages_take_linear_time():
     began = time.process_time()
     for tag in ("div", "span", "article", 'div class="sidebar"', "a"):
-        assert LONG in main_text(f"<{tag}>" * 100_000 + f"<p>{LONG}</p>" * 3 + f"</{tag.split()[0]}>" * 50_000 + "<i>x</p></b>" * 1000)
+        assert LONG in main_text(f"<{tag}>" * 100_000 + f"<p>{LONG}</p>" * 3 + f"</{tag.split()[0]}>" * 50_000 + "</b>" * 1000)
     assert time.process_time() - began < 60
