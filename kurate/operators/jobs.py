@@ -202,33 +202,44 @@ def queue_depth(flow_runs: DataFrame) -> DataFrame:
     return x.select("run_id", "work_pool", "work_queue", depth.cast("long").alias("depth"))
 
 
-def task_run_rollup(flow_runs: DataFrame) -> DataFrame:
-    """Per flow (schedule): finished versus total runs, the first run still
-    active or waiting (by expected start) and a one-line summary."""
-    r = flow_runs.select(
-        "schedule_id", "flow_name", "run_id", "state", "expected_start",
-        F.col("state").isin(*FINISHED_STATES).alias("_done"),
-        (F.col("state").isin(*ACTIVE_STATES) | F.col("state").isin(*QUEUED_STATES)).alias("_open"),
+def task_run_rollup(flow_runs: DataFrame, task_runs: DataFrame) -> DataFrame:
+    """Per flow run: completed and total inner task runs, the first one that is
+    active (by expected start, unknown starts last) and a one-line summary."""
+    named = F.coalesce(F.when(F.col("name") != "", F.col("name")), F.when(F.col("task_key") != "", F.col("task_key")))
+    order = F.struct(F.col("expected_start").isNull().alias("unknown"), "expected_start", "task_run_id", named.alias("name"))
+    inner = task_runs.groupBy("run_id").agg(
+        F.count("*").alias("total"),
+        F.count_if(F.col("state") == "COMPLETED").alias("completed"),
+        F.min(F.when(F.col("state").isin(*ACTIVE_STATES), order)).alias("_first"),
     )
-    g = r.groupBy("schedule_id").agg(
-        F.max("flow_name").alias("flow_name"),
-        F.count(F.lit(1)).alias("total_runs"),
-        F.count_if(F.col("state") == "COMPLETED").alias("completed_runs"),
-        F.count_if(F.coalesce("_done", F.lit(False))).alias("finished_runs"),
-        F.min_by(F.struct("run_id", "state"), F.when(F.col("_open"), F.struct("expected_start", "run_id"))).alias("_first"),
+    runs = flow_runs.select("run_id", "state").join(inner, "run_id", "left").withColumns(
+        {"total": F.coalesce("total", F.lit(0)), "completed": F.coalesce("completed", F.lit(0)), "active": F.col("_first.name")}
     )
-    active = F.col("_first.run_id")
-    summary = F.when(
-        active.isNotNull(),
-        F.format_string("%d/%d runs completed; first active run %d (%s)", "completed_runs", "total_runs", active,
-                        F.col("_first.state")),
-    ).otherwise(F.format_string("%d/%d runs completed; no active run", "completed_runs", "total_runs"))
-    return g.select(
-        "schedule_id", "flow_name",
-        F.col("completed_runs").cast("long"), F.col("finished_runs").cast("long"), F.col("total_runs").cast("long"),
-        active.alias("first_active_run_id"), F.col("_first.state").alias("first_active_state"),
-        summary.alias("summary"),
+    done = F.format_string("%d/%d task runs completed", "completed", "total")
+    summary = (
+        F.when((F.col("total") > 0) & F.col("active").isNotNull(), F.concat(done, F.lit(", active: "), "active"))
+        .when((F.col("total") > 0) & F.col("state").isin(*FINISHED_STATES), done)
+        .when(F.col("total") > 0, F.format_string("%d/%d task runs ready", "completed", "total"))
+        .when(F.col("state").isin(*ACTIVE_STATES), "Task is actively progressing")
+        .otherwise("Execution not active")
     )
+    return runs.select("run_id", "total", "completed", "active", summary.alias("summary"))
+
+
+TASK_RUN_ROLLUP_SQL = """
+WITH t AS (SELECT *, coalesce(nullif(name, ''), nullif(task_key, '')) AS shown,
+    state IN ('RUNNING', 'CANCELLING', 'PAUSED') AS open FROM task_runs),
+g AS (SELECT run_id, count(*) AS total, count(*) FILTER (state = 'COMPLETED') AS completed FROM t GROUP BY 1),
+a AS (SELECT run_id, shown FROM t WHERE open QUALIFY row_number() OVER (
+    PARTITION BY run_id ORDER BY expected_start NULLS LAST, task_run_id) = 1)
+SELECT r.run_id, coalesce(total, 0) AS total, coalesce(completed, 0) AS completed, shown AS active, CASE
+    WHEN total > 0 AND shown IS NOT NULL THEN format('{}/{} task runs completed, active: {}', completed, total, shown)
+    WHEN total > 0 AND state IN ('COMPLETED', 'FAILED', 'CRASHED', 'CANCELLED') THEN format('{}/{} task runs completed', completed, total)
+    WHEN total > 0 THEN format('{}/{} task runs ready', completed, total)
+    WHEN state IN ('RUNNING', 'CANCELLING', 'PAUSED') THEN 'Task is actively progressing'
+    ELSE 'Execution not active' END AS summary
+FROM flow_runs r LEFT JOIN g USING (run_id) LEFT JOIN a USING (run_id)
+"""
 
 
 def model_catalog(artifacts: DataFrame, jobs: DataFrame, datasets: DataFrame,

@@ -167,18 +167,47 @@ def worker_result_join(selected: DataFrame, results: DataFrame) -> DataFrame:
     ).drop("_has_result")
 
 
-def predictions_by_job(predictions: DataFrame) -> DataFrame:
-    """Predictions of every job, oldest first (position by created_at, then id)."""
-    p = predictions.where(F.col("job_id").isNotNull())
-    x = ordered_scan(p.withColumn("_t", F.unix_micros("created_at")), "job_id", ["_t", "prediction_id"],
-                     row_number="position")
-    return x.drop("_t")
-
-
-def list_collections(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """Collections of each dataset newest first, each with its prediction ids."""
-    ids = items.groupBy("collection_id").agg(F.array_sort(F.collect_list("prediction_id")).alias("prediction_ids"))
-    x = headers.join(ids, "collection_id", "left")
-    w = Window.partitionBy("dataset_id").orderBy(F.col("created_at").desc(), F.col("collection_id").desc())
-    return x.withColumn("rank", F.row_number().over(w)).withColumn(
-        "prediction_ids", F.coalesce("prediction_ids", F.array().cast("array<bigint>")))
+def job_predictions(jobs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Results of every prediction job within its organisation, oldest first."""
+    known = jobs.where("kind = 'prediction'").select("job_id", "org_id")
+    found = predictions.join(known, ["job_id", "org_id"]).withColumn("_t", F.unix_micros("created_at"))
+    return ordered_scan(found, "job_id", ["_t", "prediction_id"], row_number="position").select(
+        "job_id", "position", "prediction_id", "sample_id", "predicted_label", "confidence", "model_id", "target",
+        "model_version", "error", "created_at",
+    )
+
+
+JOB_PREDICTIONS_SQL = """
+SELECT p.job_id, row_number() OVER (PARTITION BY p.job_id ORDER BY p.created_at, p.prediction_id) AS position,
+    p.prediction_id, p.sample_id, p.predicted_label, p.confidence, p.model_id, p.target, p.model_version, p.error, p.created_at
+FROM predictions p JOIN jobs j ON j.job_id = p.job_id AND j.org_id = p.org_id WHERE j.kind = 'prediction'
+"""
+
+
+def list_collections(collections: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Collections of each organisation's datasets, newest first, each with those of
+    its predictions that exist in the organisation, oldest first."""
+    listed = collections.select("collection_id", "org_id", F.explode(F.array_distinct("prediction_ids")).alias("prediction_id"))
+    ids = (
+        listed.join(predictions.select("prediction_id", "org_id", "created_at"), ["prediction_id", "org_id"])
+        .groupBy("collection_id")
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("created_at", "prediction_id"))), lambda x: x["prediction_id"]).alias("_ids"))
+    )
+    keyed = collections.withColumns(
+        {"_key": F.struct("org_id", "dataset_id"), "_t": -F.unix_micros("created_at"), "_i": -F.col("collection_id")}
+    )
+    return ordered_scan(keyed, "_key", ["_t", "_i"], row_number="position").join(ids, "collection_id", "left").select(
+        "collection_id", "org_id", "dataset_id", "position", "name", "model_id", "model_version", "target", "source_job_id",
+        "sync_tag", "created_by", "created_at", F.coalesce("_ids", F.array().cast("array<bigint>")).alias("prediction_ids"),
+    )
+
+
+LIST_COLLECTIONS_SQL = """
+WITH ids AS (SELECT collection_id, list(prediction_id ORDER BY p.created_at, prediction_id) AS ids FROM (
+    SELECT DISTINCT collection_id, org_id, unnest(prediction_ids) AS prediction_id FROM prediction_collections) c
+    JOIN predictions p USING (prediction_id, org_id) GROUP BY 1)
+SELECT collection_id, org_id, dataset_id,
+    row_number() OVER (PARTITION BY org_id, dataset_id ORDER BY created_at DESC, collection_id DESC) AS position,
+    name, model_id, model_version, target, source_job_id, sync_tag, created_by, created_at, coalesce(ids, []) AS prediction_ids
+FROM prediction_collections LEFT JOIN ids USING (collection_id)
+"""

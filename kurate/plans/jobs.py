@@ -40,7 +40,8 @@ def queue_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def task_run_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.task_run_rollup(Tables(spark, tables_dir).flow_runs)
+    t = Tables(spark, tables_dir)
+    return ops.task_run_rollup(t.flow_runs, t.task_runs)
 
 
 def model_catalog(spark: SparkSession, tables_dir: str, org_id=None, dataset_id=None, job_id=None) -> DataFrame:

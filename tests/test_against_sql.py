@@ -86,6 +86,11 @@ CASES = [
     (p_jobs.task_health, jobs.TASK_HEALTH_SQL),
     (p_jobs.job_metric_values, jobs.JOB_METRIC_VALUES_SQL),
     (p_src.uri_resolution, uris.URI_RESOLUTION_SQL),
+    (p_jobs.task_run_rollup, jobs.TASK_RUN_ROLLUP_SQL),
+    (p_pred.job_predictions, predictions.JOB_PREDICTIONS_SQL),
+    (p_pred.list_collections, predictions.LIST_COLLECTIONS_SQL),
+    (p_pred.auto_accept_thresholds, review.AUTO_ACCEPT_THRESHOLDS_SQL),
+    (p_checks.dataset_assets, checks.DATASET_ASSETS_SQL),
     (p_checks.dataset_overview, checks.dataset_overview_sql(
         checks.DATASET_CONTRACT_CHECK_SQL, ann.ANNOTATION_STATS_SQL, vectors.UPSERT_SAMPLE_FEATURES_SQL)),
 ]

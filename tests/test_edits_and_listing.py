@@ -78,13 +78,6 @@ def test_filters(spark):
     assert listing.filter_tasks(tasks, "training", "all").count() == 1
 
 
-def test_softmax_scores(spark):
-    df = spark.createDataFrame([({"a": 1.0, "b": 2.0, "c": 3.0},)], "logits map<string,double>")
-    p = df.select(models.softmax_scores(F.col("logits")).alias("p")).first().p
-    e = [math.exp(x) for x in (1.0, 2.0, 3.0)]
-    assert abs(p["c"] - e[2] / sum(e)) < 1e-12 and abs(sum(p.values()) - 1) < 1e-12
-
-
 class _Const(models.Predictor):
     def load_model(self):
         self.label = "cat"

@@ -59,24 +59,10 @@ def test_image_files(spark):
     assert rows["b.png"].error == "unreadable image"
 
 
-def test_tenant_filter_and_assets(spark):
+def test_tenant_filter(spark):
     d = spark.createDataFrame([(1, 7, False), (2, 8, True), (3, 8, False)], "dataset_id bigint, org_id bigint, is_public boolean")
     assert sorted(r.dataset_id for r in checks.tenant_filter(d, 7, allow_public=True).collect()) == [1, 2]
     assert [r.dataset_id for r in checks.tenant_filter(d, 7).collect()] == [1]
-    art = spark.createDataFrame([(10, 100, "MODEL", "s3://x"), (11, 100, "log", "s3://y"), (12, 999, "log", "s3://z")],
-                                "artifact_id bigint, job_id bigint, kind string, uri string")
-    jobs = spark.createDataFrame([(100, 1)], "job_id bigint, dataset_id bigint")
-    r = checks.dataset_assets(art, jobs).first()
-    assert r.n_assets == 2 and r.assets[0].kind == "model"
-
-
-def test_list_collections_newest_first(spark):
-    t0 = dt.datetime(2025, 1, 1)
-    h = spark.createDataFrame([(1, 5, t0), (2, 5, t0 + dt.timedelta(1)), (3, 6, t0)],
-                              "collection_id bigint, dataset_id bigint, created_at timestamp")
-    i = spark.createDataFrame([(1, 11), (1, 10), (2, 12)], "collection_id bigint, prediction_id bigint")
-    r = {x.collection_id: x for x in predictions.list_collections(h, i).collect()}
-    assert r[2].rank == 1 and r[1].rank == 2 and r[1].prediction_ids == [10, 11] and r[3].prediction_ids == []
 
 
 def test_timestamps(spark):
