@@ -311,17 +311,6 @@ def selection_scores(vectors: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -
     )
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.98, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Every pair of samples of one dataset with cosine at or above ``threshold``."""
-    pairs = all_pairs_topk(vectors, None, threshold=threshold, block_rows=block_rows)
-    ds = vectors.select("sample_id", "dataset_id")
-    return pairs.select(
-        F.least("sample_id", "neighbour_id").alias("sample_a"),
-        F.greatest("sample_id", "neighbour_id").alias("sample_b"),
-        "score",
-    ).join(ds.withColumnRenamed("sample_id", "sample_a"), "sample_a").select("dataset_id", "sample_a", "sample_b", "score")
-
-
 def _hyperplanes(seed: int, tables: int, bits: int, width: int) -> np.ndarray:
     """Gaussian hyperplane normals, the same on every executor for a given
     (seed, width): shape (tables, bits, width)."""

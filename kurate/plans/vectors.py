@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kurate.operators import annotations as ann
 from kurate.operators import vectors as ops
+from kurate.operators.similarity_join import close_pairs
 from kurate.sources.tables import Tables
 
 
@@ -46,7 +47,7 @@ def selection_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.98) -> DataFrame:
-    return ops.near_duplicates(_vectors(Tables(spark, tables_dir)), threshold)
+    return close_pairs(_vectors(Tables(spark, tables_dir)), threshold)
 
 
 def approx_nearest_neighbours(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

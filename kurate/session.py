@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every kurate job expects: UTC timestamps, adaptive execution
 # (coalescing, skew-join splitting), Arrow batches for the few Python steps.
@@ -46,3 +46,11 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for outputs a job stages or replaces."""
     return "/".join([shared_dir(spark), "kurate", *[p.strip("/") for p in parts]])
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and kept in the shared folder for several later uses."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(rows.sparkSession))
+    return rows.checkpoint()

@@ -71,13 +71,6 @@ def test_similarity_search_matches_neighbours(spark):
     assert got == want
 
 
-def test_near_duplicates_pairs_once(spark):
-    v = _vectors(spark, _odd_rows())
-    pairs = {(r.sample_a, r.sample_b) for r in vectors.near_duplicates(v, 0.98, block_rows=6).collect()}
-    assert (0, 1001) in pairs and (1003, 1004) in pairs
-    assert all(a < b for a, b in pairs)
-
-
 def test_selection_scores_edges(spark):
     rows = [(1, 1, [0.0, 0.0]), (1, 2, [1.0, 0.0]), (1, 3, [-1.0, 0.0]), (2, 4, [1.0, 1.0])]
     v = _vectors(spark, rows)
