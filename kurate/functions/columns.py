@@ -59,9 +59,17 @@ def variant_kind(value: Column | str) -> Column:
     )
 
 
+def _variant_sql(col: Column | str, key: str) -> str:
+    """SQL for the JSON value of a top-level key, whatever characters the key has."""
+    if _SIMPLE_KEY.match(key):
+        return f"try_variant_get(try_parse_json({_sql(col)}), '$.{key}')"
+    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
+    return f"try_element_at(try_variant_get(try_parse_json({_sql(col)}), '$', 'map<string,variant>'), '{escaped}')"
+
+
 def is_json_number(col: Column | str, key: str) -> Column:
     """True when the top-level key holds a JSON number (not text, not null)."""
-    v = f"try_variant_get(try_parse_json({_sql(col)}), '{json_path(key)}')"
+    v = _variant_sql(col, key)
     t = f"schema_of_variant({v})"
     return F.expr(
         f"coalesce({t} IN ('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT') OR {t} LIKE 'DECIMAL%', false)"
@@ -70,14 +78,14 @@ def is_json_number(col: Column | str, key: str) -> Column:
 
 def json_number(col: Column | str, key: str) -> Column:
     """A top-level JSON number as double, null when the value is not a number."""
-    v = f"try_variant_get(try_parse_json({_sql(col)}), '{json_path(key)}')"
+    v = _variant_sql(col, key)
     return F.when(is_json_number(col, key), F.expr(f"try_variant_get({v}, '$', 'double')"))
 
 
 def safe_count(col: Column | str, key: str) -> Column:
     """Lenient integer read of a JSON field: integers, floats truncated toward
     zero, booleans as 1/0 and text of an optionally signed integer; else null."""
-    v = f"try_variant_get(try_parse_json({_sql(col)}), '{json_path(key)}')"
+    v = _variant_sql(col, key)
     t = f"schema_of_variant({v})"
     s = f"try_variant_get({v}, '$', 'string')"
     return F.expr(

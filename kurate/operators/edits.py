@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 def update_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Apply a change set keyed by ``key``: every non-key column of
-    ``changes`` replaces the table's value where the change is not null. The
-    last change per key wins when a ``changed_at`` column is present."""
+    ``changes`` replaces the table's value where the change is not null. With a
+    ``changed_at`` column, each column takes its own last change that is not null."""
     if "changed_at" in changes.columns:
         cols = [c for c in changes.columns if c not in (key, "changed_at")]
-        changes = changes.groupBy(key).agg(F.max_by(F.struct(*cols), "changed_at").alias("_c")).select(key, "_c.*")
+        changes = changes.groupBy(key).agg(
+            *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("changed_at"))).alias(c) for c in cols]
+        )
     cols = [c for c in changes.columns if c != key]
     c = changes.select(key, *[F.col(x).alias(f"_new_{x}") for x in cols])
     x = table.join(c, key, "left")
@@ -25,9 +27,11 @@ def update_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def append_uri(samples: DataFrame, additions: DataFrame) -> DataFrame:
-    """Append one URI per (sample_id, uri) row to ``image_uris`` (its index is
-    the old size)."""
-    a = additions.groupBy("sample_id").agg(F.collect_list("uri").alias("_add"))
+    """Append the URIs of ``additions`` (sample_id, position, uri) to
+    ``image_uris``, those of one sample in order of position."""
+    a = additions.groupBy("sample_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "uri"))), lambda x: x["uri"]).alias("_add")
+    )
     x = samples.join(a, "sample_id", "left")
     return x.select(*[
         F.when(F.col("_add").isNull(), F.col("image_uris")).otherwise(F.concat("image_uris", "_add")).alias("image_uris")

@@ -63,14 +63,15 @@ def metadata_values(samples: DataFrame) -> DataFrame:
     canon = (
         F.when(F.col("type") == "str", F.expr("try_variant_get(value, '$', 'string')"))
         .when(F.col("type") == "float", num.cast("string"))
-        .otherwise(F.expr("to_json(value)"))
+        .otherwise(F.col("raw"))
     )
     return typed.select(
         "dataset_id",
         "key",
         "type",
         canon.alias("canon"),
-        F.expr("to_json(value)").alias("json"),
+        # The text as it was written, which tells 5.0 from 5; strings get their quotes back.
+        F.when(F.col("type") == "str", F.expr("to_json(value)")).otherwise(F.col("raw")).alias("json"),
         F.when(F.col("type").isin("int", "float"), num).alias("num"),
     )
 

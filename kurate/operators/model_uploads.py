@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kurate.functions.columns import strict_json
+
 #: What each upload template allows and fills in.
 TEMPLATES = [
     {
@@ -43,7 +45,7 @@ def model_upload_check(uploads: DataFrame) -> DataFrame:
     """For each upload whether its metadata fits its template, the first fault
     if not, and the lists with the template's defaults filled in."""
     templates = uploads.sparkSession.createDataFrame(TEMPLATES, TEMPLATE_SCHEMA)
-    parsed = uploads.select("model_upload_id", F.expr("try_parse_json(metadata)").alias("_m"))
+    parsed = uploads.select("model_upload_id", F.expr(strict_json("metadata")).alias("_m"))
     parsed = parsed.withColumn("_is_object", F.expr("coalesce(schema_of_variant(_m) LIKE 'OBJECT<%', false)"))
     parsed = parsed.withColumn("_c", F.expr("CASE WHEN _is_object THEN try_variant_get(_m, '$.compatibility') END"))
     read = parsed.select(

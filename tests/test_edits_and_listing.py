@@ -21,11 +21,19 @@ def test_update_rows_last_change_wins(spark):
     assert out[1].label == "d" and out[1].other == "x" and out[2].label == "b" and 3 not in out
 
 
+def test_changes_of_different_columns_add_up(spark):
+    table = spark.createDataFrame([(1, "a", "x")], "id bigint, label string, status string")
+    changes = spark.createDataFrame(
+        [(1, "b", None, T0), (1, None, "y", T0 + dt.timedelta(1))], "id bigint, label string, status string, changed_at timestamp"
+    )
+    assert tuple(edits.update_rows(table, changes, "id").first()) == (1, "b", "y")
+
+
 def test_append_uri_keeps_order(spark):
     s = spark.createDataFrame([(1, ["a"]), (2, [])], "sample_id bigint, image_uris array<string>")
-    add = spark.createDataFrame([(1, "b"), (2, "c")], "sample_id bigint, uri string")
+    add = spark.createDataFrame([(1, 2, "b"), (2, 1, "c"), (1, 1, "z")], "sample_id bigint, position int, uri string").repartition(3)
     out = {r.sample_id: r.image_uris for r in edits.append_uri(s, add).collect()}
-    assert out == {1: ["a", "b"], 2: ["c"]}
+    assert out == {1: ["a", "z", "b"], 2: ["c"]}
 
 
 def test_delete_twice_reports_missing(spark):

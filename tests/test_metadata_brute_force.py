@@ -62,3 +62,10 @@ def test_profile_matches_python(spark, sf001):
         else:
             assert r.min_value is None and r.max_value is None, k
         assert len(r.sample_values) == min(5, len(s["values"])), k
+
+
+def test_values_are_told_apart_by_their_text(spark):
+    rows = [(1, f'{{"n": {n}, "l": {l}}}') for n, l in (("1.0", "[1]"), ("5.0", "[1.0]"), ("1", "[1]"), ('"1"', "null"))]
+    found = {r.key: r for r in metadata.metadata_profile(spark.createDataFrame(rows, "dataset_id bigint, metadata string")).collect()}
+    assert sorted(found["n"].sample_values) == ['"1"', "1", "1.0", "5.0"] and found["n"].n_unique == 4
+    assert sorted(found["l"].sample_values) == ["[1.0]", "[1]"] and found["l"].n_unique == 2

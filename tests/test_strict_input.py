@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from kurate.functions.columns import json_text, strict_json
+from kurate.functions.columns import json_number, json_text, safe_count, strict_json
 from kurate.plans.writes import write_collections
 from kurate.sources.uploads import import_qa_upload, import_sample_upload
 
@@ -59,3 +59,10 @@ def test_new_collections_leave_earlier_ones(spark, tmp_path):
     store(2, [20])
     again = store(2, [21]).collect()
     assert sorted((r.job_id, r.prediction_id) for r in again) == [(1, 10), (1, 11), (2, 21)]
+
+
+def test_numbers_under_keys_of_any_characters(spark):
+    keys = ["it's", "a.b", 'x"y', "back\\slash", "*"]
+    table = spark.createDataFrame([(json.dumps({k: i for i, k in enumerate(keys)}),)], "doc string")
+    assert tuple(table.select(*[json_number("doc", k) for k in keys]).first()) == (0, 1, 2, 3, 4)
+    assert tuple(table.select(*[safe_count("doc", k) for k in keys]).first()) == (0, 1, 2, 3, 4)

@@ -24,7 +24,7 @@ def changed(base, **fields):
 UPLOADS = [
     (CLASSIFIER, None), (EMBEDDER, None),
     (changed(CLASSIFIER, template_id="vqa", label_space=[]), None),
-    ("[1]", "metadata"), ("{broken", "metadata"), ("", "metadata"), ('"text"', "metadata"), ("{}", "template_id"),
+    ("[1]", "metadata"), ("{broken", "metadata"), (json.dumps(CLASSIFIER) + " {}", "metadata"), ("", "metadata"), ('"text"', "metadata"), ("{}", "template_id"),
     (changed(CLASSIFIER, template_id="other"), "template_id"), (changed(CLASSIFIER, template_id=5), "template_id"),
     (changed(CLASSIFIER, compatibility=[]), "compatibility"), (changed(CLASSIFIER, compatibility=None), "compatibility"),
     (changed(CLASSIFIER, dataset_types=["image_vqa"]), "dataset_types"), (changed(CLASSIFIER, dataset_types="image_vqa"), None),

@@ -2,9 +2,11 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from kurate.operators import models
+from kurate.operators.maintenance import DRAIN_FORMATS, write_drain
 from kurate.plans import maintenance, writes
 from kurate.sources.tables import Tables
 
@@ -71,6 +73,16 @@ def test_drain_rerun_same_rows(spark, sf0001):
     assert spark.read.parquet(out).count() == n1
 
 
+@pytest.mark.parametrize("fmt", ["jsonl", "parquet", "csv"])
+def test_drain_empties_datasets_without_rows(spark, fmt):
+    out = _out()
+    rows = spark.createDataFrame([(1, 10, "s3://a"), (2, 20, "s3://b")], "sample_id bigint, dataset_id bigint, image_uri string")
+    write_drain(rows, out, fmt)
+    write_drain(rows.where("dataset_id = 20"), out, fmt)
+    found = spark.read.format(DRAIN_FORMATS[fmt]).option("header", "true").load(out)
+    assert [r.dataset_id for r in found.collect()] == [20]
+
+
 def test_cascade_delete_second_run_removes_nothing(spark, sf0001):
     t = Tables(spark, sf0001)
     ds = t.datasets.orderBy("dataset_id").first().dataset_id
