@@ -3,8 +3,8 @@
 A window ``PARTITION BY key ORDER BY ...`` puts every row of a key in one
 task; if one job or sample holds a third of all rows, that task does a third
 of the work. Here a key with more than ``segment_rows`` rows is cut into
-contiguous ranges of its first order column (rows with equal values stay
-together), and the window runs per (key, segment).
+contiguous ranges of its first order column with about equally many rows (those
+with equal values stay together), and the window runs per (key, segment).
 A small table with one row per segment (count, sums, first and last values)
 then supplies the offsets and the neighbours across segment boundaries.
 Segments are derived from the data, so a re-executed task sees the same ones.
@@ -18,30 +18,30 @@ from pyspark.sql import functions as F
 SEGMENT = "_seg"
 
 
-# Rows per key above which the key is cut into segments (about this many
-# rows per segment).
+# Rows per key above which the key is cut into segments.
 DEFAULT_SEGMENT_ROWS = 1_000_000
 
 
+# Values at equal shares of a large key's rows, at which it is cut.
+CUTS = 127
+
+
 def _segments(df: DataFrame, key: str, first: str, segment_rows: int) -> DataFrame:
     """``df`` with a segment number: keys up to ``segment_rows`` rows keep
-    segment 0; larger keys are cut into ceil(rows / segment_rows) equal-width
-    ranges of their first order column (one min/max/count aggregate per key,
-    combined map-side). Equal values share a segment; nulls, which sort first, have their own."""
+    segment 0; larger ones are cut at quantiles of their first order column, so
+    that one outlying value does not leave most rows in one segment. Equal
+    values share a segment; nulls, which sort first, have their own."""
     v = F.col(first)
     if dict(df.dtypes)[first] in ("timestamp", "timestamp_ntz"):
         v = F.unix_micros(F.col(first).cast("timestamp"))
     x = df.withColumn("_v", v.cast("double"))
-    stats = x.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    ).where(F.col("_cnt") > segment_rows)
-    parts = F.ceil(F.col("_cnt") / F.lit(segment_rows))
-    stats = stats.select(key, "_lo", (F.col("_hi") - F.col("_lo")).alias("_span"), parts.alias("_parts"))
-    x = x.join(stats, key, "left")
-    seg = F.when(F.col("_parts").isNull(), F.lit(0)).when(F.col("_v").isNull(), F.lit(-1)).when(F.col("_span") <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_v") - F.col("_lo")) * F.col("_parts") / F.col("_span")), F.col("_parts") - 1)
-    )
-    return x.withColumn(SEGMENT, seg.cast("int")).drop("_v", "_lo", "_span", "_parts")
+    # At most one key for every ``segment_rows`` rows, so the list is broadcast.
+    large = x.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") > segment_rows).select(key)
+    shares = [i / (CUTS + 1) for i in range(1, CUTS + 1)]
+    cuts = x.select(key, "_v").join(F.broadcast(large), key).groupBy(key).agg(F.percentile_approx("_v", shares, 10_000).alias("_cuts"))
+    x = x.join(cuts, key, "left")
+    seg = F.when(F.col("_cuts").isNull(), 0).when(F.col("_v").isNull(), -1).otherwise(F.expr("size(filter(_cuts, c -> c < _v))"))
+    return x.withColumn(SEGMENT, seg.cast("int")).drop("_v", "_cuts")
 
 
 def ordered_scan(

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kurate.functions.ordered import ordered_scan
+from kurate.functions.ordered import CUTS, SEGMENT, _segments, ordered_scan
 
 
 def test_segmented_scan_matches_window(spark):
@@ -29,3 +29,9 @@ def test_nulls_sort_first_in_a_segmented_key(spark):
     w = Window.partitionBy("k").orderBy("t", "id")
     want = df.select("*", F.row_number().over(w).alias("rn"), F.lag("id").over(w).alias("prev"))
     assert sorted(got.collect(), key=lambda r: r.id) == sorted(want.collect(), key=lambda r: r.id)
+
+
+def test_an_outlier_leaves_segments_balanced(spark):
+    rows = spark.range(1000).selectExpr("1L AS k", "CASE id WHEN 0 THEN -1e15 WHEN 1 THEN NULL ELSE double(id) END AS v")
+    sizes = _segments(rows, "k", "v", 100).groupBy(SEGMENT).count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * 1000 / (CUTS + 1) and len(sizes) > CUTS
