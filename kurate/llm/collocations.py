@@ -26,8 +26,9 @@ from kurate.llm.storage import saved
 
 #: Characters of text that one automaton covers, which bounds a task's memory.
 BLOCK = 8_000_000
-#: Characters of text whose windows lie between two bounds on average.
-SPAN = 3_000_000
+#: Characters of text whose windows lie between two bounds on average, and windows drawn to find each bound.
+SPAN = 2_000_000
+DRAWS = 4
 #: Characters in which a drawn window is looked for.
 REACH = 200
 PACKED = "lang string, part int, shared binary, lengths binary, weights binary, words binary"
@@ -37,8 +38,9 @@ def part_bounds(texts: DataFrame) -> dict[str, list[tuple[bytes, ...]]]:
     """For each language, the windows at which automata are cut: one for every
     ``SPAN`` characters. They shape the tasks, not the result."""
     size = F.length("text")
-    # Each text gives one window for every full span of its length, and one more with the chance of the rest.
-    draws = F.floor((size + F.pmod(F.xxhash64("text"), F.lit(SPAN))) / SPAN)
+    # Each text gives one window for every full step of its length, and one more with the chance of the rest.
+    step = max(1, SPAN // DRAWS)
+    draws = F.floor((size + F.pmod(F.xxhash64("text"), F.lit(step))) / step)
     drawn = texts.where(size > 0).select("lang", "text", F.explode(F.sequence(F.lit(1), draws + 1)).alias("draw")).where(
         F.col("draw") <= draws
     )
@@ -51,7 +53,7 @@ def part_bounds(texts: DataFrame) -> dict[str, list[tuple[bytes, ...]]]:
     bounds: dict[str, list[tuple[bytes, ...]]] = {}
     for row in drawn.distinct().collect():
         bounds.setdefault(row["lang"], []).append(tuple(w.encode("utf-8", "replace") for w in row["window"]))
-    return {lang: sorted(windows) for lang, windows in bounds.items()}
+    return {lang: sorted(windows)[DRAWS - 1 :: DRAWS] for lang, windows in bounds.items()}
 
 
 def phrase_frequencies(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:

@@ -17,16 +17,28 @@ class SparseRows:
     dtype = np.dtype(float)
 
     def __init__(self, columns: list[np.ndarray], values: np.ndarray):
-        self.columns = np.concatenate(columns) if columns else np.zeros(0, np.int64)
-        self.row = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
+        flat = np.concatenate(columns).astype(np.int32) if columns else np.zeros(0, np.int32)
+        lengths = np.array([len(c) for c in columns], np.int64)
+        rows = np.repeat(np.arange(len(columns), dtype=np.int32), lengths)
+        self.by_row = flat, lengths
+        self.by_column = rows[np.argsort(flat, kind="stable")], np.bincount(flat, minlength=len(values))
         self.values = values
         self.shape = (len(columns), len(values))
 
+    @staticmethod
+    def _sums(vector: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Sums of ``vector`` at consecutive groups of ``places``."""
+        sums = np.zeros(len(lengths))
+        filled = lengths > 0
+        if filled.any():
+            sums[filled] = np.add.reduceat(vector[places], (np.cumsum(lengths) - lengths)[filled])
+        return sums
+
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, (vector * self.values)[self.columns], self.shape[0])
+        return self._sums(vector * self.values, *self.by_row)
 
     def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, vector[self.row], self.shape[1]) * self.values
+        return self._sums(vector, *self.by_column) * self.values
 
 
 def fit_logistic(
