@@ -1,7 +1,6 @@
 """Row edits, listing helpers, plug-ins and small review/prediction joins."""
 
 import datetime as dt
-import math
 
 import pandas as pd
 import pytest

@@ -10,7 +10,7 @@ import zlib
 from pyspark.sql import functions as F
 
 from kurate.functions.columns import compact_timestamp, first_resolved, parse_iso_timestamp
-from kurate.operators import checks, models, predictions
+from kurate.operators import checks, models
 from kurate.sources.images import read_image_embeddings
 
 # A grey JPEG of 8 by 8 pixels made up for the test.

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kurate.operators.similarity_join import close_pairs, tiles
-from kurate.operators.vectors import all_pairs_topk, vector_norm
+from kurate.operators.vectors import vector_norm
 
 
 def clustered(seed=1, clusters=12, size=40, width=16):
