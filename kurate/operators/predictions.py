@@ -3,7 +3,7 @@ collections and labelling-tool pre-annotations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kurate.functions.ordered import ordered_scan
@@ -85,6 +85,14 @@ def collection_items(checked: DataFrame) -> DataFrame:
     return checked.where("ok").select(F.col("job_id").alias("collection_key"), "prediction_id").distinct()
 
 
+def choice_result(label: str) -> Column:
+    """A label as a result that the labelling tool takes."""
+    return F.to_json(F.array(F.struct(
+        F.lit("classification").alias("from_name"), F.lit("image").alias("to_name"), F.lit("choices").alias("type"),
+        F.struct(F.array(label).alias("choices")).alias("value"),
+    )))
+
+
 def sync_eligibility(predictions: DataFrame, samples: DataFrame) -> DataFrame:
     """Which predictions of prediction jobs can be sent to the labelling tool,
     with the pre-annotation result to send."""
@@ -100,11 +108,7 @@ def sync_eligibility(predictions: DataFrame, samples: DataFrame) -> DataFrame:
         F.lit("answer").alias("from_name"), F.lit("image").alias("to_name"), F.lit("textarea").alias("type"),
         F.struct(F.array("predicted_label").alias("text")).alias("value"),
     )))
-    choices = F.to_json(F.array(F.struct(
-        F.lit("classification").alias("from_name"), F.lit("image").alias("to_name"), F.lit("choices").alias("type"),
-        F.struct(F.array("predicted_label").alias("choices")).alias("value"),
-    )))
-    result = F.when(reason.isNull(), F.when(F.col("target") == "vqa", textarea).otherwise(choices))
+    result = F.when(reason.isNull(), F.when(F.col("target") == "vqa", textarea).otherwise(choice_result("predicted_label")))
     return x.select(
         "job_id", "prediction_id", "task_id", reason.isNull().alias("eligible"), reason.alias("reason"),
         result.alias("result"), F.col("confidence").alias("score"),

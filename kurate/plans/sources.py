@@ -40,3 +40,8 @@ def label_tool_tasks(spark: SparkSession, tables_dir: str, base: str = label_too
 
 def uri_resolution(spark: SparkSession, tables_dir: str, allowed_origin: str | None = None) -> DataFrame:
     return uris.uri_resolution(Tables(spark, tables_dir).samples, allowed_origin)
+
+
+def reconcile_label_tool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return label_tool.reconcile_label_tool(t.samples, t.datasets, t.annotations, t.tool_completions)

@@ -11,12 +11,15 @@ duplicates.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurate.functions.ordered import ordered_scan
 from kurate.operators import checks, events, models, predictions, review, vectors
 from kurate.operators.review import review_annotation_id
+from kurate.session import checkpointed
 from kurate.sources import label_tool, uploads
 from kurate.sources.tables import Tables
 
@@ -245,6 +248,32 @@ def write_sync_files(spark: SparkSession, tables_dir: str, out_dir: str, sync_ta
                                       F.count_if(~F.col("eligible")).alias("failed"))
 
 
+def sync_label_tool(spark: SparkSession, tables_dir: str, out_dir: str, run: str | None = None) -> DataFrame:
+    """Brings the platform and the labelling tool in line; returns the samples per status.
+
+    Labels that only the tool has are appended to ``out_dir/annotations``. Labels that only the platform has, as results to send,
+    and conflicts for a person to decide go to a folder of their own in each ``run``. Annotations of earlier runs
+    count as the platform's, so a second run adds none again."""
+    t = Tables(spark, tables_dir)
+    stored = f"{out_dir}/annotations"
+    columns = ["annotation_id", "sample_id", "label", "created_by", "created_at"]
+    schema = t.annotations.select(*columns).schema
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(stored)
+    earlier = spark.read.schema(schema).parquet(stored)
+    both = t.annotations.select(*columns).union(earlier)
+    # The appended rows would change what a later read finds, so the comparison is stored first.
+    rows = checkpointed(label_tool.compared_labels(t.samples, t.datasets, both, t.tool_completions))
+    new = rows.where("status = 'tool_only'").select(
+        derived_id(F.col("completion_id"), F.col("sample_id"), salt="tool-annotation").alias("annotation_id"), "sample_id",
+        F.col("tool_label").alias("label"), F.lit("label_studio").alias("created_by"), F.current_timestamp().alias("created_at"),
+    )
+    new.join(earlier.select("annotation_id"), "annotation_id", "left_anti").write.mode("append").parquet(stored)
+    lists = f"{out_dir}/runs/{run or uuid.uuid4().hex}"
+    rows.where("status = 'platform_only'").select("task_id", predictions.choice_result("platform_label").alias("result")).write.json(f"{lists}/to_tool")
+    rows.where("status = 'conflict'").drop("completion_id", "status").write.json(f"{lists}/conflicts")
+    return rows.groupBy("status").agg(F.count(F.lit(1)).alias("samples"))
+
+
 def write_dataset_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Nested sample rows of every linked dataset as JSON, one folder per
     dataset with a header record; datasets without a labelling-tool project

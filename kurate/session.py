@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every kurate job expects: UTC timestamps, adaptive execution
@@ -54,3 +56,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(rows.sparkSession))
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """``rows``, written to a new table in the shared folder and read back.
+
+    For loops: a checkpointed table keeps the size estimate of its plan, and
+    joins multiply these until planning itself no longer ends; a file has its true size."""
+    path = scratch_path(rows.sparkSession, "staged", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

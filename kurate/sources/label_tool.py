@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kurate.functions.columns import json_text, percent_encode
+from kurate.operators.annotations import latest_annotation
 
 RESULT_SCHEMA = "array<struct<type:string,value:struct<choices:array<string>>>>"
 DEFAULT_RESOLVER = "/api/v1/images/resolve?uri="
@@ -88,6 +89,31 @@ def label_tool_tasks(samples: DataFrame, datasets: DataFrame, base: str = DEFAUL
     return x.select("sample_id", "dataset_id", image.alias("image"), question.alias("question"))
 
 
+def compared_labels(samples: DataFrame, datasets: DataFrame, annotations: DataFrame, tool_completions: DataFrame) -> DataFrame:
+    """Per linked sample, the platform's current label beside the tool's, with
+    the completion that gave the latter. An empty label counts as none."""
+    s = linked_samples(samples, datasets).select("sample_id", "dataset_id", F.col("ls_task_id").alias("task_id"))
+    ours = latest_annotation(annotations).select("sample_id", F.nullif("label", F.lit("")).alias("platform_label"))
+    c = tool_completions.where(~F.coalesce("was_cancelled", F.lit(False))).select(
+        "task_id", "completion_id", "created_at", F.nullif(choice_label(F.col("result")), F.lit("")).alias("label")
+    )
+    newest = c.where("label IS NOT NULL").groupBy("task_id").agg(F.max(F.struct("created_at", "completion_id", "label")).alias("_c"))
+    x = s.join(ours, "sample_id", "left").join(newest, "task_id", "left").withColumn("tool_label", F.col("_c.label"))
+    a, b = F.col("platform_label"), F.col("tool_label")
+    status = (
+        F.when(a.isNull() & b.isNull(), "unlabelled").when(b.isNull(), "platform_only").when(a.isNull(), "tool_only")
+        .when(a == b, "same").otherwise("conflict")
+    )
+    return x.select("sample_id", "dataset_id", "task_id", "platform_label", "tool_label", status.alias("status"),
+                    F.col("_c.completion_id").alias("completion_id"))
+
+
+def reconcile_label_tool(samples: DataFrame, datasets: DataFrame, annotations: DataFrame, tool_completions: DataFrame) -> DataFrame:
+    """Which linked samples carry the same label on the platform and in the
+    labelling tool, which only on one side, and which are in conflict."""
+    return compared_labels(samples, datasets, annotations, tool_completions).drop("completion_id")
+
+
 LABEL_TOOL_ANNOTATIONS_SQL = """
 WITH c AS (SELECT completion_id, task_id, was_cancelled, created_at,
   (list_filter(CAST(result AS JSON)::JSON[], lambda r: json_extract_string(r, '$.type') = 'choices'
@@ -119,3 +145,14 @@ SELECT s.dataset_id, s.sample_id, s.image_uris, s.metadata, coalesce(a.anns, [])
 FROM samples s JOIN datasets d ON d.dataset_id = s.dataset_id LEFT JOIN a ON a.task_id = s.ls_task_id
 WHERE d.ls_project_id IS NOT NULL AND s.ls_task_id IS NOT NULL
 """
+
+RECONCILE_LABEL_TOOL_SQL = f"""
+WITH c AS (SELECT task_id, completion_id, created_at, nullif({_CHOICE_LABEL_SQL}, '') AS label FROM tool_completions WHERE NOT was_cancelled),
+t AS (SELECT task_id, arg_max(label, (created_at, completion_id)) AS tool_label FROM c WHERE label IS NOT NULL GROUP BY 1),
+p AS (SELECT sample_id, nullif(arg_max(label, (created_at, annotation_id)), '') AS platform_label FROM annotations GROUP BY 1)
+SELECT s.sample_id, s.dataset_id, s.ls_task_id AS task_id, platform_label, tool_label,
+  CASE WHEN platform_label IS NULL AND tool_label IS NULL THEN 'unlabelled' WHEN tool_label IS NULL THEN 'platform_only'
+    WHEN platform_label IS NULL THEN 'tool_only' WHEN platform_label = tool_label THEN 'same' ELSE 'conflict' END AS status
+FROM samples s JOIN datasets d ON d.dataset_id = s.dataset_id LEFT JOIN t ON t.task_id = s.ls_task_id LEFT JOIN p ON p.sample_id = s.sample_id
+WHERE s.ls_task_id IS NOT NULL AND d.ls_project_id IS NOT NULL
+"""

@@ -4,7 +4,7 @@ DuckDB over the same Parquet tables."""
 import pytest
 
 from kurate.operators import annotations as ann
-from kurate.operators import checks, events, jobs, listing, maintenance, metadata, models, predictions, review, vectors
+from kurate.operators import checks, events, jobs, label_quality, listing, maintenance, metadata, models, predictions, review, vectors
 from kurate.plans import annotations as p_ann
 from kurate.plans import checks as p_checks
 from kurate.plans import events as p_events
@@ -13,6 +13,7 @@ from kurate.plans import maintenance as p_maint
 from kurate.plans import metadata as p_meta
 from kurate.plans import models as p_models
 from kurate.plans import predictions as p_pred
+from kurate.plans import quality as p_quality
 from kurate.plans import sources as p_src
 from kurate.plans import vectors as p_vec
 from kurate.sources import label_tool, uris
@@ -91,6 +92,10 @@ CASES = [
     (p_pred.list_collections, predictions.LIST_COLLECTIONS_SQL),
     (p_pred.auto_accept_thresholds, review.AUTO_ACCEPT_THRESHOLDS_SQL),
     (p_checks.dataset_assets, checks.DATASET_ASSETS_SQL),
+    (p_src.reconcile_label_tool, label_tool.RECONCILE_LABEL_TOOL_SQL),
+    (p_quality.annotator_quality, label_quality.ANNOTATOR_QUALITY_SQL),
+    (p_quality.suspect_labels, label_quality.SUSPECT_LABELS_SQL),
+    (p_quality.model_staleness, label_quality.MODEL_STALENESS_SQL),
     (p_checks.dataset_overview, checks.dataset_overview_sql(
         checks.DATASET_CONTRACT_CHECK_SQL, ann.ANNOTATION_STATS_SQL, vectors.UPSERT_SAMPLE_FEATURES_SQL)),
 ]
