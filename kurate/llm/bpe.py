@@ -21,7 +21,6 @@ import hashlib
 import itertools
 import json
 import os
-import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +28,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from kurate.llm.columns import with_text_columns
 
@@ -124,7 +124,11 @@ class Encoder:
         self.window = 4 * self.lookahead
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.word_pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+        words = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+        self.word_pattern = regex.compile(words)
+        # Which characters are letters, and their lower case, differs between Unicode versions; beyond ASCII the library's own tables count.
+        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.splitter = pre_tokenizers.Split(Regex(words), "removed", invert=True)
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = dict(self.special)
 
@@ -193,7 +197,7 @@ class Encoder:
     def split_words(self, piece: str) -> list[str]:
         """Normalised words of a text without white space."""
         if not piece.isascii():
-            piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")  # no special form at a word's end
+            return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(piece))]
         piece = piece.lower()
         return [piece] if piece.isalpha() else self.word_pattern.findall(piece)
 

@@ -187,5 +187,5 @@ def judge(
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    judged = judge(docs.withColumn("_judged", F.col(f"`{text_col}`")), rules, "_judged")
-    return judged.where("rejected_by IS NULL").select(*[F.col(f"`{c}`") for c in docs.columns])
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text_col}`").alias("text"))
+    return judge(packed, rules).where("rejected_by IS NULL").select("row.*")

@@ -156,6 +156,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     grouped = group_near_duplicates(docs.select(key.alias("key"), "text"), id_col="key", shingle_words=shingle_words, max_distance=max_distance)
     first = saved(grouped.where("id = component_id").select("id.*").distinct())
     first = first.select(F.col("doc_id").alias("_first"), F.col("text_hash").alias("_first_hash"))
-    named = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-    unnamed = docs.where("doc_id IS NULL").join(first.where("_first IS NULL"), text_hash == F.col("_first_hash"), "left_semi")
-    return named.union(unnamed).withColumn("_text", text_hash).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", text_hash.alias("hash"))
+    named = rows.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
+    unnamed = rows.where("doc_id IS NULL").join(first.where("_first IS NULL"), F.col("hash") == F.col("_first_hash"), "left_semi")
+    return named.union(unnamed).dropDuplicates(["doc_id", "hash"]).select("row.*")

@@ -46,5 +46,13 @@ def test_lookahead_suffices_for_any_merge_list(tmp_path_factory, corpus, text):
     assert [ids(x) for x in encoder.encode([text])] == [library.encode(text).ids]
 
 
+def test_every_character_splits_like_the_library(word_vocabulary):
+    points = [c for c in range(0x80, 0x323B0) if not 0xD800 <= c < 0xE000]
+    texts = [f"ab{chr(c)}cd1{chr(c)}{chr(c)}" for c in points]
+    expected = Tokenizer.from_file(word_vocabulary).encode_batch(texts, add_special_tokens=False)
+    found = bpe.Encoder(word_vocabulary).encode(texts)
+    assert [hex(c) for c, a, b in zip(points, found, expected) if ids(a) != b.ids] == []
+
+
 def test_empty_table(empty_documents):
     assert bpe.with_tokens(empty_documents, "word_bpe_49k.json").count() == 0
