@@ -153,6 +153,24 @@ def import_uploads(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     return counts_qa.unionByName(counts_items)
 
 
+def import_split_files(spark: SparkSession, tables_dir: str, folder: str, dataset_id: int, out_dir: str) -> DataFrame:
+    """Stores a dataset delivered as split files: a sample for each row and an
+    annotation for each row with a label. Delivering a split again replaces it.
+    Returns rows and labelled rows per split."""
+    source = uploads.read_split_files(spark, folder, dataset_id)
+    rows = checkpointed(uploads.import_split_dataset(source, Tables(spark, tables_dir).datasets))
+    metadata = F.to_json(F.struct("split", "label_index", "label_name", F.col("row_index").alias("index")))
+    uris = F.when(F.col("image_uri") == "", F.array().cast("array<string>")).otherwise(F.array("image_uri"))
+    samples = rows.select("sample_id", "dataset_id", "split", uris.alias("image_uris"), metadata.alias("metadata"))
+    _write(samples, f"{out_dir}/samples", ["dataset_id", "split"])
+    labelled = rows.where("label_name IS NOT NULL").select(
+        derived_id(F.col("sample_id"), salt="split-annotation").alias("annotation_id"), "sample_id", F.col("label_name").alias("label"),
+        F.lit("import").alias("created_by"), "dataset_id", "split",
+    )
+    _write(labelled, f"{out_dir}/annotations", ["dataset_id", "split"])
+    return rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.count("label_name").alias("labelled"))
+
+
 # ------------------------------------------------------------- review
 
 

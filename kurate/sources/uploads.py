@@ -137,6 +137,21 @@ def import_sample_upload(upload_files: DataFrame, datasets: DataFrame) -> DataFr
     return good.unionByName(bad)
 
 
+def read_split_files(spark: SparkSession, folder: str, dataset_id: int) -> DataFrame:
+    """Rows of a dataset delivered as Parquet files of images and class indices.
+
+    A file's name up to the first dot or hyphen names its split (``train.parquet``, ``val-00001.parquet``), and its
+    place in the file is a row's index. ``sample_id`` follows from both, so reading again gives the same ids."""
+    rows = spark.read.schema("image string, label_index long").option("recursiveFileLookup", "true").parquet(folder)
+    name, index = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    return rows.select(
+        F.lit(dataset_id).cast("long").alias("dataset_id"),
+        F.xxhash64(F.lit(dataset_id).cast("long"), name, index).bitwiseAND(F.lit((1 << 63) - 1)).alias("sample_id"),
+        F.regexp_extract(name, "^[^.-]+", 0).alias("split"), index.alias("row_index"), F.coalesce("image", F.lit("")).alias("image"),
+        F.col("label_index").cast("string").alias("label_index"),
+    )
+
+
 def import_split_dataset(source: DataFrame, datasets: DataFrame) -> DataFrame:
     """Rows of split files (``SPLIT_ROW_SCHEMA``) with class indices mapped to
     the dataset's class names; out-of-range indices become 'class_{i}',

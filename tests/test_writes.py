@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +118,20 @@ def test_cascade_keeps_rows_with_null_dataset(spark):
     assert (rep["samples"].removed, rep["samples"].kept) == (1, 2)
     kept = sorted(r.sample_id for r in m.cascade_survivors(plan, tables)["samples"].collect())
     assert kept == [11, 12]
+
+
+def test_split_files_are_imported_once(spark, sf0001):
+    """The image names and labels are made up for the test."""
+    dataset = next(d for d in Tables(spark, sf0001).datasets.orderBy("dataset_id").collect() if d.label_space)
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    files = {"train-0": [("a.png", 0), ("a.png", 0)], "train-1": [("b.png", 99)], "test": [(None, 0), ("c.png", None)]}
+    for name, rows in files.items():
+        images, labels = zip(*rows)
+        pq.write_table(pa.table({"image": pa.array(images, pa.string()), "label_index": pa.array(labels, pa.int64())}), f"{folder}/{name}.parquet")
+    for _ in range(2):
+        counts = writes.import_split_files(spark, sf0001, folder, dataset.dataset_id, out).collect()
+        assert sorted(map(tuple, counts)) == [("test", 2, 1), ("train", 3, 3)]
+        samples = spark.read.parquet(f"{out}/samples")
+        assert samples.count() == samples.select("sample_id").distinct().count() == 5
+        labels = spark.read.parquet(f"{out}/annotations").join(samples.select("sample_id"), "sample_id").collect()
+        assert sorted(r.label for r in labels) == sorted([dataset.label_space[0]] * 3 + ["class_99"])
