@@ -5,8 +5,10 @@ the cell of its nearest pivot. Angles obey the triangle inequality: if y lies
 within an angle t of x, y is at most t farther from x's pivot and t nearer to its own, so the
 angle from x to y's pivot exceeds the one to x's own pivot by 2t at most. So x only visits the cells
 whose pivots are that near. A cell with many vectors is cut into
-parts, and each pair of parts that has a visitor is one matrix product. No pair is lost;
-how many are spared depends on how far the vectors spread compared with t.
+parts, and each pair of parts that has a visitor is one tile. No pair is lost;
+how many are spared depends on how far the vectors spread compared with t. Where they
+spread so little that visits would copy each vector many times, the dataset is compared
+block by block instead, with a few copies of each.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kurate.operators.vectors import DEFAULT_BLOCK_ROWS, PAIR_SCHEMA, _blocked, _tile_fn, _unit_matrix, compute_partitions
+from kurate.operators.vectors import DEFAULT_BLOCK_ROWS, MAX_BLOCKS, PAIR_SCHEMA, _blocked, _tile_fn, _tiled, _unit_matrix, all_tiles, compute_partitions
 from kurate.session import checkpointed
 
 MAX_PIVOTS = 256
@@ -56,13 +58,28 @@ def placed_vectors(vectors: DataFrame, threshold: float, cell_rows: int) -> Data
     return scanned.groupBy(*keys).cogroup(pivots.groupBy(*keys)).applyInPandas(_place_fn(float(np.arccos(min(threshold, 1.0)))), PLACED)
 
 
+def _crowded(placed: DataFrame) -> DataFrame:
+    """Datasets whose visits would copy a vector more than ``MAX_BLOCKS`` times on average, as visitor or as host."""
+    visits = placed.groupBy("dataset_id").agg(F.count("*").alias("_n"), F.sum(F.size("visits")).alias("_copies"))
+    many = F.col("_copies") > MAX_BLOCKS * F.col("_n")
+    pairs = placed.join(visits.where(~many), "dataset_id", "left_semi").select("dataset_id", "cell", F.explode("visits").alias("_to")).distinct()
+    sizes = placed.groupBy("dataset_id", F.col("cell").alias("_to")).agg(F.count("*").alias("_rows"))
+    hosts = pairs.join(sizes, ["dataset_id", "_to"]).groupBy("dataset_id").agg(F.sum("_rows").alias("_hosts"))
+    both = visits.join(hosts, "dataset_id", "left")
+    return checkpointed(both.where(many | (F.col("_copies") + F.col("_hosts") > 2 * MAX_BLOCKS * F.col("_n"))).select("dataset_id"))
+
+
 def tiles(vectors: DataFrame, threshold: float, cell_rows: int = 256, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Rows of every tile that may hold a close pair: the dataset, the two parts (``_ti``, ``_tj``), the side and the vector."""
     placed = checkpointed(placed_vectors(vectors, threshold, cell_rows))
+    vector = ["sample_id", "embedding", "norm"]
+    crowded = _crowded(placed)
+    whole = all_tiles(_tiled(placed.join(crowded, "dataset_id", "left_semi").select("dataset_id", *vector), ["dataset_id"], block_rows), ["dataset_id"])
+    block = [F.struct(F.lit(-1).alias("cell"), F.col(c).alias("_part")).alias(c) for c in ("_ti", "_tj")]
+    placed = placed.join(crowded, "dataset_id", "left_anti")
     parts = placed.groupBy("dataset_id", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_parts"))
     own = placed.join(parts, ["dataset_id", "cell"]).withColumn("_part", F.pmod(F.xxhash64("sample_id"), "_parts").cast("int"))
     own = own.withColumn("_own", F.struct("cell", "_part"))
-    vector = ["sample_id", "embedding", "norm"]
 
     alone = own.select("dataset_id", F.col("_own").alias("_ti"), F.col("_own").alias("_tj"), F.lit(0).alias("_side"), *vector)
     within = own.where(F.col("_part") < F.col("_parts") - 1).select(
@@ -80,7 +97,7 @@ def tiles(vectors: DataFrame, threshold: float, cell_rows: int = 256, block_rows
     hosts = visited.join(own.withColumnRenamed("_own", "_tj"), ["dataset_id", "_tj"]).select(
         "dataset_id", "_ti", "_tj", F.lit(1).alias("_side"), *vector
     )
-    return alone.union(visitors).union(hosts)
+    return alone.union(visitors).union(hosts).union(whole.select("dataset_id", *block, "_side", *vector))
 
 
 def close_pairs(vectors: DataFrame, threshold: float, cell_rows: int = 256, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

@@ -2,12 +2,14 @@
 coverage buckets, near-duplicate pairs and approximate neighbours.
 
 All-pairs similarity is the one quadratic piece. It is computed in tiles:
-inside each dataset, vectors are hashed into blocks of about ``block_rows``
-rows; every pair of blocks (i <= j) meets in exactly one task, which runs
-one float64 matrix product and keeps the top-k per row for both sides. A
-dataset that holds a large share of all vectors simply gets more blocks, so no
-task ever holds more than two blocks. Per-sample candidates (at most
-``blocks x k``) are then merged with a ``row_number`` window.
+inside each dataset, vectors are hashed into a few blocks, and every pair of
+blocks (i <= j) meets in exactly one task, which keeps the top-k per row for
+both sides. A vector is copied once for each block, so the number of blocks stays
+the same however many vectors there are, up to the size that a task can hold.
+A task compares its blocks piece by piece: a float32 matrix product, whose rounding
+error is bounded, finds the few pairs that can matter, and float64 scores them.
+Per-sample candidates (at most ``blocks x k``) are then merged with a
+``row_number`` window.
 
 Cosine follows the platform rule: the dot product over the positions both
 vectors have, divided by the product of both full-length norms, 0 when either
@@ -31,7 +33,14 @@ PAIR_SCHEMA = T.StructType(
     ]
 )
 
+#: Rows that a block has at least, where its group has as many.
 DEFAULT_BLOCK_ROWS = 2048
+#: Blocks of a group, and so copies of each vector, while no block exceeds LARGEST_BLOCK rows.
+MAX_BLOCKS = 6
+#: Two blocks of so many rows fit in a task's memory.
+LARGEST_BLOCK = 131_072
+#: Rows and columns of the pieces in which two blocks are compared.
+PIECE = (512, 2048)
 # Cells per hash table are capped at 2^16; larger datasets get larger cells,
 # which the tile kernel splits into blocks.
 MAX_HASH_BITS = 16
@@ -131,50 +140,128 @@ def _row_topk(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k: i
     return row_ids[r[keep]], col_ids[c[keep]], s[keep]
 
 
+class _Block:
+    """The vectors of one side of a tile: ids, values, 1 / norm, and float32 unit vectors."""
+
+    def __init__(self, rows: pd.DataFrame, width: int):
+        self.ids = rows["sample_id"].to_numpy(dtype=np.int64)
+        double = any(getattr(e, "dtype", None) == np.float64 for e in rows["embedding"])
+        self.values = np.zeros((len(rows), max(width, 1)), dtype=np.float64 if double else np.float32)
+        for i, e in enumerate(rows["embedding"]):
+            self.values[i, : len(e)] = e
+        norm = rows["norm"].to_numpy(dtype=np.float64)
+        self.zero = norm == 0
+        self.scale = np.divide(1.0, norm, out=np.zeros_like(norm), where=norm > 0)
+        self.unit = np.empty(self.values.shape, dtype=np.float32)
+        for at in range(0, len(rows), PIECE[1]):
+            self.unit[at : at + PIECE[1]] = self.exact(slice(at, at + PIECE[1]))
+
+    def exact(self, at) -> np.ndarray:
+        """Unit vectors in float64."""
+        return self.values[at] * self.scale[at][:, None]
+
+
+def _cosines(a: _Block, at: np.ndarray, b: _Block, other: np.ndarray) -> np.ndarray:
+    """Exact cosines of the pairs (a[at], b[other])."""
+    step = 32_768
+    parts = [np.einsum("ij,ij->i", a.exact(at[i : i + step]), b.exact(other[i : i + step])) for i in range(0, len(at), step)]
+    return np.concatenate(parts) if parts else np.empty(0)
+
+
+def _where(hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the few true cells of a matrix in either memory order."""
+    if not hits.flags.c_contiguous:
+        return _where(hits.T)[::-1]
+    return np.divmod(np.flatnonzero(hits), hits.shape[1])
+
+
+class _Best:
+    """The ``k`` best neighbours that the vectors of ``a`` have found among those of ``b``."""
+
+    def __init__(self, a: _Block, b: _Block, k: int, slack: float):
+        self.a, self.b, self.k, self.slack = a, b, k, slack
+        self.scores = np.full((len(a.ids), k), -np.inf)
+        self.found = np.full((len(a.ids), k), np.iinfo(np.int64).max)
+        # A zero vector has cosine 0 with everything, so the smallest ids are its neighbours.
+        if a.zero.any():
+            lowest = np.sort(b.ids[np.isfinite(b.unit).all(axis=1)])[: k + 1]
+            for row in np.flatnonzero(a.zero):
+                ids = lowest[lowest != a.ids[row]][:k]
+                self.scores[row, : len(ids)], self.found[row, : len(ids)] = 0.0, ids
+
+    def offer(self, near: np.ndarray, rows: slice, columns: slice) -> None:
+        """Take in a piece, given its float32 cosines ``near``."""
+        least = np.where(self.a.zero[rows], np.inf, self.scores[rows, -1] - self.slack).astype(np.float32)
+        hits = near >= least[:, None]
+        count = np.count_nonzero(hits)
+        if count > 4 * self.k * len(near):
+            # The first pieces, and many equal scores.
+            exact = self.a.exact(rows) @ self.b.exact(columns).T
+            exact[np.isnan(exact) | (self.a.ids[rows][:, None] == self.b.ids[columns][None, :])] = -np.inf
+            at, ids, scores = _row_topk(exact, np.arange(len(near)), self.b.ids[columns], self.k, None)
+            at = at + rows.start
+            kept = np.isfinite(scores) & ~self.a.zero[at]
+        elif count:
+            at, other = _where(hits)
+            at, other = at + rows.start, other + columns.start
+            ids, scores = self.b.ids[other], _cosines(self.a, at, self.b, other)
+            kept = ids != self.a.ids[at]
+        else:
+            return
+        self._merge(at[kept], ids[kept], scores[kept])
+
+    def _merge(self, at: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        rows = np.unique(at)
+        at = np.concatenate([np.repeat(rows, self.k), at])
+        ids = np.concatenate([self.found[rows].ravel(), ids])
+        scores = np.concatenate([self.scores[rows].ravel(), scores])
+        order = np.lexsort((ids, -scores, at))
+        at = at[order]
+        order = order[np.arange(len(at)) - np.searchsorted(at, at) < self.k]
+        self.scores[rows], self.found[rows] = scores[order].reshape(-1, self.k), ids[order].reshape(-1, self.k)
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        row, rank = np.nonzero(np.isfinite(self.scores))
+        return self.a.ids[row], self.found[row, rank], self.scores[row, rank]
+
+
+def _pieces(a: _Block, b: _Block):
+    """Float32 cosines of two blocks, piece by piece, with the rows and columns of each."""
+    for i in range(0, len(a.ids), PIECE[0]):
+        for j in range(0, len(b.ids), PIECE[1]):
+            yield a.unit[i : i + PIECE[0]] @ b.unit[j : j + PIECE[1]].T, slice(i, i + PIECE[0]), slice(j, j + PIECE[1])
+
+
 def _tile_fn(k: int, threshold: float | None):
-    """The per-tile function: one matrix product, best neighbours per row."""
+    """The per-tile function: the best neighbours per row, or with a threshold every pair at or above it."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = pdf[pdf["_side"] == 0]
-        b = pdf[pdf["_side"] == 1]
-        out = []
         width = max((len(e) for e in pdf["embedding"]), default=0)
-        ua = _unit_matrix(a["embedding"], a["norm"], width)
-        ida = a["sample_id"].to_numpy(dtype=np.int64)
-        diagonal = bool(pdf["_diag"].iloc[0]) if len(pdf) else False
-        emit_b = bool(pdf["_both"].iloc[0]) if len(pdf) else False
-        if diagonal:
-            # The block against itself, without self pairs.
-            s = ua @ ua.T
-            np.fill_diagonal(s, -np.inf)
-            if threshold is not None:
-                iu = np.triu_indices(len(ida), 1)
-                mask = s[iu] >= threshold
-                out.append((ida[iu[0][mask]], ida[iu[1][mask]], s[iu][mask]))
-            else:
-                out.append(_row_topk(s, ida, ida, k, None))
-        elif len(a) and len(b):
-            ub = _unit_matrix(b["embedding"], b["norm"], width)
-            idb = b["sample_id"].to_numpy(dtype=np.int64)
-            s = ua @ ub.T
-            same = ida[:, None] == idb[None, :]
-            if same.any():
-                s = np.where(same, -np.inf, s)
-            out.append(_row_topk(s, ida, idb, k, threshold))
-            if emit_b and threshold is None:
-                out.append(_row_topk(s.T.copy(), idb, ida, k, None))
-        rows = [x for x in out if len(x[0])]
-        if not rows:
-            return pd.DataFrame({"sample_id": [], "neighbour_id": [], "score": []}).astype(
-                {"sample_id": "int64", "neighbour_id": "int64", "score": "float64"}
-            )
-        sid = np.concatenate([x[0] for x in rows])
-        nid = np.concatenate([x[1] for x in rows])
-        sc = np.concatenate([x[2] for x in rows])
+        # Far above the rounding errors of a float32 cosine.
+        slack = (width + 16) * 2.0**-23
+        diagonal, emit_b = bool(pdf["_diag"].iloc[0]), bool(pdf["_both"].iloc[0])
+        a = _Block(pdf[pdf["_side"] == 0], width)
+        b = a if diagonal else _Block(pdf[pdf["_side"] == 1], width)
         if threshold is None:
-            keep = np.isfinite(sc)
-            sid, nid, sc = sid[keep], nid[keep], sc[keep]
-        return pd.DataFrame({"sample_id": sid, "neighbour_id": nid, "score": sc})
+            best = [_Best(a, b, k, slack)] + ([_Best(b, a, k, slack)] if emit_b else [])
+            for near, rows, columns in _pieces(a, b):
+                best[0].offer(near, rows, columns)
+                if emit_b:
+                    best[1].offer(near.T, columns, rows)
+            found = [x.rows() for x in best]
+        else:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            for near, rows, columns in _pieces(a, b):
+                if diagonal and columns.stop <= rows.start:
+                    continue
+                at, other = _where(near >= np.float32(threshold - slack))
+                at, other = at + rows.start, other + columns.start
+                once = at < other if diagonal else a.ids[at] != b.ids[other]
+                at, other = at[once], other[once]
+                scores = _cosines(a, at, b, other)
+                kept = scores >= threshold
+                found.append((a.ids[at[kept]], b.ids[other[kept]], scores[kept]))
+        return pd.DataFrame({name: np.concatenate(x) for name, x in zip(PAIR_SCHEMA.names, zip(*found))})
 
     return run
 
@@ -197,6 +284,27 @@ def _blocked(vectors: DataFrame, group_cols: list[str], block_rows: int) -> Data
     )
 
 
+def _tiled(vectors: DataFrame, group_cols: list[str], block_rows: int) -> DataFrame:
+    """Attach a block number per group, of at most ``MAX_BLOCKS`` unless blocks would exceed ``LARGEST_BLOCK`` rows."""
+    sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    few = F.least(F.ceil(F.col("_n") / block_rows), F.lit(MAX_BLOCKS))
+    sizes = sizes.select(*group_cols, F.greatest(few, F.ceil(F.col("_n") / LARGEST_BLOCK)).cast("int").alias("_nb"))
+    return vectors.join(sizes, group_cols).withColumn("_blk", F.pmod(F.xxhash64("sample_id"), F.col("_nb")).cast("int"))
+
+
+def all_tiles(tiled: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Copies of every vector for each tile (``_ti`` <= ``_tj``) of its group: on the left
+    side (0) where it owns the smaller block, else on the right one (1)."""
+    vector = [*group_cols, "sample_id", "embedding", "norm"]
+    copies = tiled.select(*vector, "_blk", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other"))
+    return copies.select(
+        *vector,
+        F.least("_blk", "_other").alias("_ti"),
+        F.greatest("_blk", "_other").alias("_tj"),
+        F.when(F.col("_blk") <= F.col("_other"), 0).otherwise(1).alias("_side"),
+    )
+
+
 def all_pairs_topk(
     vectors: DataFrame,
     k: int | None = 5,
@@ -210,19 +318,7 @@ def all_pairs_topk(
     tile (merge with :func:`rank_candidates`); with ``threshold`` every pair at
     or above it, once, as (smaller id, larger id)."""
     group_cols = group_cols or ["dataset_id"]
-    b = _blocked(vectors.select(*group_cols, "sample_id", "embedding", "norm"), group_cols, block_rows)
-    # Each vector visits every tile (min(i,j), max(i,j)) of its group: as the
-    # left side where it owns the smaller block, else as the right side.
-    j = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other")
-    rep = b.select(*group_cols, "sample_id", "embedding", "norm", "_blk", j)
-    rep = rep.select(
-        *group_cols, "sample_id", "embedding", "norm",
-        F.least("_blk", "_other").alias("_ti"),
-        F.greatest("_blk", "_other").alias("_tj"),
-        F.when(F.col("_blk") <= F.col("_other"), 0).otherwise(1).alias("_side"),
-    )
-    # The diagonal tile holds each vector once, on the left.
-    rep = rep.where(~((F.col("_ti") == F.col("_tj")) & (F.col("_side") == 1)))
+    rep = all_tiles(_tiled(vectors.select(*group_cols, "sample_id", "embedding", "norm"), group_cols, block_rows), group_cols)
     rep = rep.withColumn("_both", F.col("_ti") != F.col("_tj")).withColumn("_diag", F.col("_ti") == F.col("_tj"))
     tiles = [*group_cols, "_ti", "_tj"]
     rep = rep.repartition(compute_partitions(rep), *tiles)
@@ -237,10 +333,10 @@ def query_topk(
     only the query side is scored."""
     group_cols = group_cols or ["dataset_id"]
     cols = [*group_cols, "sample_id", "embedding", "norm"]
-    q = _blocked(queries.select(*cols), group_cols, block_rows).select(
+    q = _tiled(queries.select(*cols), group_cols, block_rows).select(
         *cols, F.col("_blk").alias("_qb"), F.col("_nb").alias("_qn")
     )
-    c = _blocked(vectors.select(*cols), group_cols, block_rows)
+    c = _tiled(vectors.select(*cols), group_cols, block_rows)
     q_blocks = q.select(*group_cols, "_qn").distinct()
     left = q.join(c.select(*group_cols, "_nb").distinct(), group_cols).select(
         *cols, F.col("_qb").alias("_ti"), F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_tj"),

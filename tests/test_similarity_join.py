@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kurate.operators.similarity_join import close_pairs, tiles
-from kurate.operators.vectors import vector_norm
+from kurate.operators.vectors import MAX_BLOCKS, vector_norm
 
 
 def clustered(seed=1, clusters=12, size=40, width=16):
@@ -54,3 +54,9 @@ def test_few_pairs_are_compared_on_clustered_vectors(spark):
 
 def test_no_vectors_have_no_pairs(spark):
     assert close_pairs(vectors_of(spark, []), 0.98).count() == 0
+
+
+def test_vectors_without_clusters_are_copied_a_few_times_only(spark):
+    draw = np.random.default_rng(2)
+    rows = [(1, i, draw.normal(size=16).astype(np.float32).tolist()) for i in range(600)]
+    assert tiles(vectors_of(spark, rows), 0.98, cell_rows=5, block_rows=50).count() <= 2 * MAX_BLOCKS * len(rows)
