@@ -375,14 +375,19 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, block_rows: int = DEFAULT
 
 
 def similarity_search(
-    vectors: DataFrame, query_ids: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS
+    vectors: DataFrame, query_ids: DataFrame | None, k: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """Top-k neighbours of the listed query samples over their whole dataset.
 
     ``query_ids`` is a one-column DataFrame of sample ids (duplicates ignored);
-    queries without a vector give no rows."""
-    q = vectors.join(query_ids.select(F.col(query_ids.columns[0]).alias("sample_id")).distinct(), "sample_id", "left_semi")
-    ranked = rank_candidates(query_topk(q, vectors, k, block_rows=block_rows), k, distinct=False)
+    queries without a vector give no rows. With None every vector is a query, and
+    each pair of vectors is compared once for both."""
+    if query_ids is None:
+        found = all_pairs_topk(vectors, k, block_rows=block_rows)
+    else:
+        q = vectors.join(query_ids.select(F.col(query_ids.columns[0]).alias("sample_id")).distinct(), "sample_id", "left_semi")
+        found = query_topk(q, vectors, k, block_rows=block_rows)
+    ranked = rank_candidates(found, k, distinct=False)
     return ranked.select(F.col("sample_id").alias("query_id"), "rank", "neighbour_id", "score")
 
 

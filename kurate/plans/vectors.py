@@ -33,9 +33,7 @@ def similarity_search(spark: SparkSession, tables_dir: str, query_ids=None, k: i
     """``query_ids``: a list of sample ids or a one-column DataFrame. Without
     it, every sample of the tables is a query (the batch form of the search)."""
     t = Tables(spark, tables_dir)
-    if query_ids is None:
-        q = t.samples.select("sample_id")
-    elif isinstance(query_ids, DataFrame):
+    if query_ids is None or isinstance(query_ids, DataFrame):
         q = query_ids
     else:
         q = spark.createDataFrame([(int(i),) for i in query_ids], "sample_id bigint")
