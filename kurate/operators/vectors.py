@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kurate.session import checkpointed
+
 PAIR_SCHEMA = T.StructType(
     [
         T.StructField("sample_id", T.LongType()),
@@ -504,6 +506,7 @@ def approx_nearest_neighbours(
     cheapest setting that finds a share ``recall`` of them is used. Well clustered vectors get
     small cells; for vectors without structure nothing short of the exact search may do, which is then run.
     A cell that collects many vectors (copies) is split into blocks like any group."""
+    vectors = checkpointed(vectors.select("dataset_id", "sample_id", "embedding", "norm"))
     sizes = vectors.groupBy("dataset_id").agg(F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("power"), F.count(F.lit(1)).alias("_n"))
     v = vectors.select("dataset_id", "sample_id", "embedding", "norm").join(sizes, "dataset_id")
     least = int(np.log2(cell_rows))
@@ -520,7 +523,7 @@ def approx_nearest_neighbours(
     bits = F.least(F.greatest(F.col("power") - cell, F.lit(0)), F.lit(MAX_HASH_BITS))
     cells = v.withColumn("_h", bits).drop("power", "_n").mapInPandas(_simhash_fn(seed, tables), CELL_SCHEMA)
     found = all_pairs_topk(cells, k, group_cols=["dataset_id", "_table", "_cell"], block_rows=block_rows)
-    return rank_candidates(found, k)
+    return rank_candidates(found, k, distinct=tables > 1)
 
 
 def coverage_buckets(vectors: DataFrame, current_labels: DataFrame, top: int = 5) -> DataFrame:
