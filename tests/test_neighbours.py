@@ -101,3 +101,30 @@ def test_approximate_recall_holds_in_one_large_dataset(spark, data_root):
     kth = exact.groupBy("sample_id").agg(F.min("score").alias("kth"))
     good = vectors.approx_nearest_neighbours(v, 10).join(kth, "sample_id").where(F.col("score") >= F.col("kth") - 1e-9)
     assert good.count() >= 0.9 * exact.count()
+
+
+def test_copies_of_a_vector_do_not_grow_with_its_dataset(spark):
+    draw = np.random.default_rng(4)
+    v = _vectors(spark, [(1, i, draw.normal(size=8).astype(np.float32).tolist()) for i in range(200)])
+    # Every block that a vector meets gives one candidate.
+    assert vectors.all_pairs_topk(v, 1, block_rows=5).count() <= vectors.MAX_BLOCKS * 200
+
+
+def test_large_blocks_keep_every_neighbour(spark):
+    """Several pieces to a tile, with zero vectors and a group of equal ones."""
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(5000, 12)).astype(np.float32)
+    points[::500], points[1:1500:3] = 0, points[1]
+    v = _vectors(spark, [(1, i, p.tolist()) for i, p in enumerate(points)])
+    exact = points.astype(np.float64)
+    norms = np.linalg.norm(exact, axis=1)
+    exact /= np.where(norms > 0, norms, 1)[:, None]
+    cosines = exact @ exact.T
+    np.fill_diagonal(cosines, -np.inf)
+    expected = -np.sort(-cosines, axis=1)[:, :7]
+    for found in (vectors.nearest_neighbours(v, 7), vectors.similarity_search(v, None, 7).withColumnRenamed("query_id", "sample_id")):
+        found = found.toPandas().sort_values(["sample_id", "rank"])
+        assert (found["sample_id"] != found["neighbour_id"]).all() and not found.duplicated(["sample_id", "neighbour_id"]).any()
+        assert found["score"].to_numpy().reshape(-1, 7) == pytest.approx(expected, abs=1e-9)
+        assert cosines[found["sample_id"], found["neighbour_id"]] == pytest.approx(found["score"].to_numpy(), abs=1e-9)
+        assert found.loc[found["sample_id"] == 500, "neighbour_id"].tolist() == list(range(7))
