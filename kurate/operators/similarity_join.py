@@ -22,6 +22,8 @@ from kurate.operators.vectors import DEFAULT_BLOCK_ROWS, MAX_BLOCKS, PAIR_SCHEMA
 from kurate.session import checkpointed
 
 MAX_PIVOTS = 256
+#: Vectors of a dataset that show how many cells its vectors visit.
+PROBES = 512
 #: Vectors whose distances to all pivots one call computes.
 SCAN_ROWS = 8192
 #: Added to each bound, far above the rounding errors of an angle.
@@ -29,6 +31,10 @@ SLACK = 1e-6
 PLACED = "dataset_id long, sample_id long, embedding array<float>, norm double, cell int, visits array<int>"
 
 
+def _angle(threshold: float) -> float:
+    return float(np.arccos(min(threshold, 1.0)))
+
+
 def _place_fn(angle: float):
     def run(vectors: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
         width = max(max(map(len, vectors["embedding"]), default=0), max(map(len, pivots["embedding"]), default=0))
@@ -44,18 +50,39 @@ def _place_fn(angle: float):
     return run
 
 
-def placed_vectors(vectors: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
-    """``vectors`` (dataset_id, sample_id, embedding, norm) with their cell and the cells they visit."""
+def _drawn(vectors: DataFrame) -> DataFrame:
+    """The first vectors of each dataset by hash, with their place and the dataset's size: pivots, then probes."""
     by_hash = Window.partitionBy("dataset_id").orderBy(F.xxhash64("sample_id"), "sample_id")
-    blocks = _blocked(vectors, ["dataset_id"], SCAN_ROWS).withColumnRenamed("_n", "_size")
-    pivots = blocks.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= MAX_PIVOTS)
-    pivots = pivots.where(F.col("place") <= F.ceil(F.col("_size") / cell_rows)).select(
-        *[F.col(c).alias(c) for c in ("dataset_id", "place", "embedding", "norm")],
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_blk"),
+    drawn = vectors.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= MAX_PIVOTS + PROBES)
+    return checkpointed(drawn.join(vectors.groupBy("dataset_id").agg(F.count("*").alias("_size")), "dataset_id"))
+
+
+def _pivots(drawn: DataFrame, cell_rows: int) -> DataFrame:
+    pivots = drawn.where((F.col("place") <= MAX_PIVOTS) & (F.col("place") <= F.ceil(F.col("_size") / cell_rows)))
+    return pivots.select(*[F.col(c).alias(c) for c in ("dataset_id", "place", "embedding", "norm", "_size")])
+
+
+def _widely_visited(drawn: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
+    """Datasets whose probes visit more than ``MAX_BLOCKS`` cells on average. They are compared block by block
+    without placing all of their vectors first; either way finds every pair."""
+    probes = drawn.where(F.col("place") > MAX_PIVOTS).select("dataset_id", "sample_id", "embedding", "norm")
+    pivots = _pivots(drawn.where(F.col("_size") > MAX_PIVOTS), cell_rows)
+    placed = probes.groupBy("dataset_id").cogroup(pivots.groupBy("dataset_id")).applyInPandas(_place_fn(_angle(threshold)), PLACED)
+    visits = placed.groupBy("dataset_id").agg(F.avg(F.size("visits")).alias("_visits"))
+    return checkpointed(visits.where(F.col("_visits") > MAX_BLOCKS).select("dataset_id"))
+
+
+def placed_vectors(vectors: DataFrame, drawn: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
+    """``vectors`` (dataset_id, sample_id, embedding, norm) with their cell and the cells they visit."""
+    blocks = _blocked(vectors, ["dataset_id"], SCAN_ROWS)
+    pivots = _pivots(drawn, cell_rows).select(
+        "dataset_id", "place", "embedding", "norm",
+        F.explode(F.sequence(F.lit(0), F.ceil(F.col("_size") / SCAN_ROWS).cast("int") - 1)).alias("_blk"),
     )
     scanned = blocks.select("dataset_id", "_blk", "sample_id", "embedding", "norm")
+    pivots = pivots.join(vectors.select("dataset_id").distinct(), "dataset_id", "left_semi")
     keys = ["dataset_id", "_blk"]
-    return scanned.groupBy(*keys).cogroup(pivots.groupBy(*keys)).applyInPandas(_place_fn(float(np.arccos(min(threshold, 1.0)))), PLACED)
+    return scanned.groupBy(*keys).cogroup(pivots.groupBy(*keys)).applyInPandas(_place_fn(_angle(threshold)), PLACED)
 
 
 def _crowded(placed: DataFrame) -> DataFrame:
@@ -71,10 +98,14 @@ def _crowded(placed: DataFrame) -> DataFrame:
 
 def tiles(vectors: DataFrame, threshold: float, cell_rows: int = 256, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Rows of every tile that may hold a close pair: the dataset, the two parts (``_ti``, ``_tj``), the side and the vector."""
-    placed = checkpointed(placed_vectors(vectors, threshold, cell_rows))
     vector = ["sample_id", "embedding", "norm"]
-    crowded = _crowded(placed)
-    whole = all_tiles(_tiled(placed.join(crowded, "dataset_id", "left_semi").select("dataset_id", *vector), ["dataset_id"], block_rows), ["dataset_id"])
+    vectors = checkpointed(vectors.select("dataset_id", *vector))
+    drawn = _drawn(vectors)
+    wide = F.broadcast(_widely_visited(drawn, threshold, cell_rows))
+    placed = checkpointed(placed_vectors(vectors.join(wide, "dataset_id", "left_anti"), drawn, threshold, cell_rows))
+    crowded = F.broadcast(_crowded(placed))
+    whole = vectors.join(F.broadcast(wide.union(crowded)), "dataset_id", "left_semi")
+    whole = all_tiles(_tiled(whole, ["dataset_id"], block_rows), ["dataset_id"])
     block = [F.struct(F.lit(-1).alias("cell"), F.col(c).alias("_part")).alias(c) for c in ("_ti", "_tj")]
     placed = placed.join(crowded, "dataset_id", "left_anti")
     parts = placed.groupBy("dataset_id", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_parts"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kurate.operators import similarity_join
 from kurate.operators.similarity_join import close_pairs, tiles
 from kurate.operators.vectors import MAX_BLOCKS, vector_norm
 
@@ -60,3 +61,20 @@ def test_vectors_without_clusters_are_copied_a_few_times_only(spark):
     draw = np.random.default_rng(2)
     rows = [(1, i, draw.normal(size=16).astype(np.float32).tolist()) for i in range(600)]
     assert tiles(vectors_of(spark, rows), 0.98, cell_rows=5, block_rows=50).count() <= 2 * MAX_BLOCKS * len(rows)
+
+
+def test_vectors_that_visit_most_cells_are_not_placed(spark, monkeypatch):
+    """A few probes show it, so the dataset goes to its blocks at once, without losing a pair."""
+    points = np.random.default_rng(8).normal(size=(900, 24)).astype(np.float32)
+    points[800:] = points[:100]
+    placed = []
+
+    def count(vectors, *rest):
+        placed.append(vectors.count())
+        return placed_vectors(vectors, *rest)
+
+    placed_vectors = similarity_join.placed_vectors
+    monkeypatch.setattr(similarity_join, "placed_vectors", count)
+    found = close_pairs(vectors_of(spark, [(1, i, p.tolist()) for i, p in enumerate(points)]), 0.98, cell_rows=10, block_rows=200)
+    assert {(r.sample_a, r.sample_b) for r in found.collect()} == {(i, i + 800) for i in range(100)}
+    assert placed == [0]
