@@ -128,3 +128,10 @@ def test_large_blocks_keep_every_neighbour(spark):
         assert found["score"].to_numpy().reshape(-1, 7) == pytest.approx(expected, abs=1e-9)
         assert cosines[found["sample_id"], found["neighbour_id"]] == pytest.approx(found["score"].to_numpy(), abs=1e-9)
         assert found.loc[found["sample_id"] == 500, "neighbour_id"].tolist() == list(range(7))
+
+
+def test_small_datasets_are_copied_less_than_the_largest(spark):
+    draw = np.random.default_rng(6)
+    v = _vectors(spark, [(1 + (i >= 600), i, draw.normal(size=8).astype(np.float32).tolist()) for i in range(660)])
+    # A single block gives one candidate for each of its vectors.
+    assert vectors.all_pairs_topk(v, 1, block_rows=5).where("sample_id >= 600").count() == 60
