@@ -43,6 +43,8 @@ MAX_BLOCKS = 6
 LARGEST_BLOCK = 131_072
 #: Rows and columns of the pieces in which two blocks are compared.
 PIECE = (512, 2048)
+#: Pairs that wait for their exact score in one side of a tile.
+MAX_WAITING = 2_000_000
 # Cells per hash table are capped at 2^16; larger datasets get larger cells,
 # which the tile kernel splits into blocks.
 MAX_HASH_BITS = 16
@@ -174,18 +176,42 @@ def _where(hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the few true cells of a matrix in either memory order."""
     if not hits.flags.c_contiguous:
         return _where(hits.T)[::-1]
-    return np.divmod(np.flatnonzero(hits), hits.shape[1])
+    flat = hits.ravel()
+    if len(flat) % 8:
+        return np.divmod(np.flatnonzero(flat), hits.shape[1])
+    # Eight cells at a time, since most are false.
+    some = np.flatnonzero(flat.view(np.uint64))
+    word, cell = np.nonzero(flat.reshape(-1, 8)[some])
+    return np.divmod(some[word] * 8 + cell, hits.shape[1])
+
+
+def _least_cosines(a: _Block, b: _Block, k: int) -> np.ndarray:
+    """For every vector of ``a`` a float32 cosine that ``k`` others of ``b`` reach: the k-th best in a part of ``b``."""
+    least = np.full(len(a.ids), -np.inf, dtype=np.float32)
+    part = min(len(b.ids), max(PIECE[1], len(b.ids) // 16))
+    if part >= k:
+        for i in range(0, len(a.ids), PIECE[0]):
+            near = a.unit[i : i + PIECE[0]] @ b.unit[:part].T
+            near[np.isnan(near) | (a.ids[i : i + PIECE[0], None] == b.ids[None, :part])] = -np.inf
+            least[i : i + PIECE[0]] = np.partition(near, part - k, axis=1)[:, part - k]
+    return least
 
 
 class _Best:
-    """The ``k`` best neighbours that the vectors of ``a`` have found among those of ``b``."""
+    """The ``k`` best neighbours that the vectors of ``a`` have found among those of ``b``.
+
+    Pairs whose float32 cosine can still matter wait until there are many of them; float64 then
+    scores only those that no ``k`` others of the same vector surpass."""
 
     def __init__(self, a: _Block, b: _Block, k: int, slack: float):
         self.a, self.b, self.k, self.slack = a, b, k, slack
         self.scores = np.full((len(a.ids), k), -np.inf)
         self.found = np.full((len(a.ids), k), np.iinfo(np.int64).max)
+        self.least = _least_cosines(a, b, k) - np.float32(2 * slack)
+        self.waiting, self.count = [], 0
         # A zero vector has cosine 0 with everything, so the smallest ids are its neighbours.
         if a.zero.any():
+            self.least[a.zero] = np.inf
             lowest = np.sort(b.ids[np.isfinite(b.unit).all(axis=1)])[: k + 1]
             for row in np.flatnonzero(a.zero):
                 ids = lowest[lowest != a.ids[row]][:k]
@@ -193,24 +219,40 @@ class _Best:
 
     def offer(self, near: np.ndarray, rows: slice, columns: slice) -> None:
         """Take in a piece, given its float32 cosines ``near``."""
-        least = np.where(self.a.zero[rows], np.inf, self.scores[rows, -1] - self.slack).astype(np.float32)
-        hits = near >= least[:, None]
+        hits = near >= self.least[rows][:, None]
         count = np.count_nonzero(hits)
         if count > 4 * self.k * len(near):
-            # The first pieces, and many equal scores.
+            # Many equal scores.
             exact = self.a.exact(rows) @ self.b.exact(columns).T
             exact[np.isnan(exact) | (self.a.ids[rows][:, None] == self.b.ids[columns][None, :])] = -np.inf
             at, ids, scores = _row_topk(exact, np.arange(len(near)), self.b.ids[columns], self.k, None)
             at = at + rows.start
             kept = np.isfinite(scores) & ~self.a.zero[at]
+            self._merge(at[kept], ids[kept], scores[kept])
         elif count:
             at, other = _where(hits)
-            at, other = at + rows.start, other + columns.start
-            ids, scores = self.b.ids[other], _cosines(self.a, at, self.b, other)
-            kept = ids != self.a.ids[at]
-        else:
+            self.waiting.append((at + rows.start, other + columns.start, near[at, other]))
+            self.count += count
+            if self.count > MAX_WAITING:
+                self._score()
+
+    def _score(self) -> None:
+        """Merge the waiting pairs."""
+        if not self.waiting:
             return
-        self._merge(at[kept], ids[kept], scores[kept])
+        at, other, near = (np.concatenate(x) for x in zip(*self.waiting))
+        self.waiting, self.count = [], 0
+        kept = self.a.ids[at] != self.b.ids[other]
+        at, other, near = at[kept], other[kept], near[kept]
+        # By row, then from the highest cosine down.
+        order = np.argsort((at << 32) + ((2 - near.astype(np.float64)) * 2**29).astype(np.int64))
+        at, other, near = at[order], other[order], near[order]
+        begin = np.flatnonzero(np.diff(at, prepend=-1))
+        size = np.diff(begin, append=len(at))
+        kth = near[np.minimum(begin + self.k, len(at)) - 1]
+        kept = near >= np.repeat(np.where(size >= self.k, kth - np.float32(2 * self.slack), -np.inf), size)
+        at, other = at[kept], other[kept]
+        self._merge(at, self.b.ids[other], _cosines(self.a, at, self.b, other))
 
     def _merge(self, at: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         rows = np.unique(at)
@@ -221,8 +263,10 @@ class _Best:
         at = at[order]
         order = order[np.arange(len(at)) - np.searchsorted(at, at) < self.k]
         self.scores[rows], self.found[rows] = scores[order].reshape(-1, self.k), ids[order].reshape(-1, self.k)
+        self.least[rows] = np.maximum(self.least[rows], (self.scores[rows, -1] - 2 * self.slack).astype(np.float32))
 
     def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self._score()
         row, rank = np.nonzero(np.isfinite(self.scores))
         return self.a.ids[row], self.found[row, rank], self.scores[row, rank]
 

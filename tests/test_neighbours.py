@@ -1,6 +1,7 @@
 """The blocked all-pairs kernel against a brute-force cosine self-join."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -135,3 +136,20 @@ def test_small_datasets_are_copied_less_than_the_largest(spark):
     v = _vectors(spark, [(1 + (i >= 600), i, draw.normal(size=8).astype(np.float32).tolist()) for i in range(660)])
     # A single block gives one candidate for each of its vectors.
     assert vectors.all_pairs_topk(v, 1, block_rows=5).where("sample_id >= 600").count() == 60
+
+
+def test_few_pairs_are_scored_exactly(monkeypatch):
+    """Only pairs that no k better ones of the same vector surpass are scored in float64."""
+    points = np.random.default_rng(7).normal(size=(12_000, 16)).astype(np.float32)
+    tile = pd.DataFrame({"sample_id": range(len(points)), "embedding": list(points), "norm": np.linalg.norm(points.astype(np.float64), axis=1)})
+    scored = []
+
+    def count(a, at, b, other):
+        scored.append(len(at))
+        return cosines(a, at, b, other)
+
+    cosines = vectors._cosines
+    monkeypatch.setattr(vectors, "_cosines", count)
+    found = vectors._tile_fn(10, None)(tile.assign(_side=0, _diag=True, _both=False))
+    assert len(found) == 10 * len(points)
+    assert 10 * len(points) <= sum(scored) <= 11 * len(points)
