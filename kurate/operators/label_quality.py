@@ -47,9 +47,8 @@ def suspect_labels(samples: DataFrame, sample_features: DataFrame, annotations:
     """Labelled samples whose ``k`` nearest labelled neighbours of the same
     dataset mostly carry another label, with that label and the votes."""
     labels = current_labels(annotations)
-    near = nearest_neighbours(current_vectors(samples, sample_features).join(labels, "sample_id", "left_semi"), k)
-    voted = near.join(labels.select(F.col("sample_id").alias("neighbour_id"), F.col("label").alias("_vote")), "neighbour_id")
-    tally = voted.groupBy("sample_id", "_vote").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    near = nearest_neighbours(current_vectors(samples, sample_features).join(labels, "sample_id"), k, carried="label")
+    tally = near.withColumnRenamed("label", "_vote").groupBy("sample_id", "_vote").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     x = tally.join(labels, "sample_id").groupBy("sample_id", "label").agg(
         F.min(F.struct((-F.col("_n")).alias("n"), F.col("_vote").alias("label"))).alias("_top"),
         F.coalesce(F.max(F.when(F.col("_vote") == F.col("label"), F.col("_n"))), F.lit(0)).alias("own_votes"),

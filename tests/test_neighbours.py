@@ -138,6 +138,20 @@ def test_small_datasets_are_copied_less_than_the_largest(spark):
     assert vectors.all_pairs_topk(v, 1, block_rows=5).where("sample_id >= 600").count() == 60
 
 
+def test_vectors_are_copied_only_where_that_spreads_the_work(spark):
+    draw = np.random.default_rng(8)
+    v = _vectors(spark, [(i % 40, i, draw.normal(size=8).astype(np.float32).tolist()) for i in range(2000)])
+    # Forty equal datasets are spread already: one block each, and so one candidate for each vector.
+    assert vectors.all_pairs_topk(v, 1, block_rows=5).count() == 2000
+
+
+def test_neighbours_bring_a_column_along(spark):
+    v = _vectors(spark, _odd_rows()).withColumn("label", F.concat(F.lit("l"), F.col("sample_id")))
+    found = vectors.nearest_neighbours(v, 5, block_rows=7, carried="label").collect()
+    assert _as_dict(found) == _as_dict(vectors.nearest_neighbours(v, 5, block_rows=7).collect())
+    assert all(r.label == f"l{r.neighbour_id}" for r in found)
+
+
 def test_few_pairs_are_scored_exactly(monkeypatch):
     """Only pairs that no k better ones of the same vector surpass are scored in float64."""
     points = np.random.default_rng(7).normal(size=(12_000, 16)).astype(np.float32)
