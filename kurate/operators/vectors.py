@@ -272,10 +272,17 @@ class _Best:
 
 
 def _pieces(a: _Block, b: _Block):
-    """Float32 cosines of two blocks, piece by piece, with the rows and columns of each."""
+    """Float32 cosines of two blocks, piece by piece, with the rows and columns of each.
+
+    A block meets itself in the pieces on its diagonal and those right of it, so each pair is computed once."""
     for i in range(0, len(a.ids), PIECE[0]):
-        for j in range(0, len(b.ids), PIECE[1]):
-            yield a.unit[i : i + PIECE[0]] @ b.unit[j : j + PIECE[1]].T, slice(i, i + PIECE[0]), slice(j, j + PIECE[1])
+        rows, begin = slice(i, i + PIECE[0]), 0
+        if a is b:
+            yield a.unit[rows] @ a.unit[rows].T, rows, rows
+            begin = rows.stop
+        for j in range(begin, len(b.ids), PIECE[1]):
+            columns = slice(j, j + PIECE[1])
+            yield a.unit[rows] @ b.unit[columns].T, rows, columns
 
 
 def _tile_fn(k: int, threshold: float | None, carried: str | None = None):
@@ -293,14 +300,12 @@ def _tile_fn(k: int, threshold: float | None, carried: str | None = None):
             best = [_Best(a, b, k, slack)] + ([_Best(b, a, k, slack)] if emit_b else [])
             for near, rows, columns in _pieces(a, b):
                 best[0].offer(near, rows, columns)
-                if emit_b:
-                    best[1].offer(near.T, columns, rows)
+                if emit_b or (diagonal and columns != rows):
+                    best[-1].offer(near.T, columns, rows)
             found = [x.rows() for x in best]
         else:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             for near, rows, columns in _pieces(a, b):
-                if diagonal and columns.stop <= rows.start:
-                    continue
                 at, other = _where(near >= np.float32(threshold - slack))
                 at, other = at + rows.start, other + columns.start
                 once = at < other if diagonal else a.ids[at] != b.ids[other]

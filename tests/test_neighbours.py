@@ -167,3 +167,37 @@ def test_few_pairs_are_scored_exactly(monkeypatch):
     found = vectors._tile_fn(10, None)(tile.assign(_side=0, _diag=True, _both=False))
     assert len(found) == 10 * len(points)
     assert 10 * len(points) <= sum(scored) <= 11 * len(points)
+
+
+def test_a_block_computes_each_of_its_pairs_once(monkeypatch):
+    monkeypatch.setattr(vectors, "PIECE", (4, 6))
+    points = np.random.default_rng(9).normal(size=(31, 8)).astype(np.float32)
+    rows = pd.DataFrame({"sample_id": range(31), "embedding": list(points), "norm": np.linalg.norm(points, axis=1)})
+    block = vectors._Block(rows, 8)
+    times = np.zeros((31, 31), int)
+    for near, at, other in vectors._pieces(block, block):
+        assert near.shape == times[at, other].shape
+        times[at, other] += 1
+    assert (np.triu(times, 1) == np.triu(np.ones_like(times), 1)).all()
+    # Below the diagonal lie only the pieces that it crosses.
+    assert np.tril(times, -4).sum() == 0
+
+
+def test_a_block_in_pieces_keeps_odd_rows(monkeypatch):
+    """Repeated ids, copies, zero, short and not-a-number vectors, within one block."""
+    monkeypatch.setattr(vectors, "PIECE", (4, 6))
+    points = np.random.default_rng(10).normal(size=(40, 8)).astype(np.float32)
+    points[5], points[17], points[23, 4:], points[30] = 0, points[2], 0, np.nan
+    ids = np.arange(40)
+    ids[20], ids[33] = 3, 11
+    norms = np.linalg.norm(points.astype(np.float64), axis=1)
+    tile = pd.DataFrame({"sample_id": ids, "embedding": [p[:4] if i == 23 else p for i, p in enumerate(points)], "norm": norms})
+    found = vectors._tile_fn(3, None)(tile.assign(_side=0, _diag=True, _both=False))
+
+    unit = points.astype(np.float64) / np.where(norms > 0, norms, 1)[:, None]
+    expected = []
+    for i in range(40):
+        scores = [(-round(float(unit[i] @ unit[j]), 9), ids[j]) for j in range(40) if ids[j] != ids[i] and not np.isnan(unit[i] @ unit[j])]
+        expected += [(ids[i], j, -s) for s, j in sorted(scores)[:3]]
+    got = [(i, j, round(s, 9)) for i, j, s in found.itertuples(index=False)]
+    assert sorted(got) == sorted(expected)
