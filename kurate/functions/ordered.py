predictions_by_sample: move each prediction once

Symptom: predictions_by_sample shuffled 89 MB for 0.03 GB of predictions.
Evidence: The ordered scan shuffled all rows by sample to join the cuts of very frequent samples, and again to join their offsets, although only keys of over a million rows have any. A sample with a fifth of all rows also went through one task of 28.5 s.
Fix: The cuts are broadcast, for at most 10,000 keys, so rows are shuffled once, for the window. Offsets are computed from the rows of cut keys only. The history moves the negated time and id in place of both forms of each.
Effect: at 1 GB of input CPU 249 -> 204 s, shuffle 0.90 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 159 -> 84 MB; at 6 GB of input CPU 609 -> 389 s, shuffle 5.44 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 258 -> 256 s, shuffle 0.91 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -7,6 +7,7 @@ contiguous ranges of its first order column with about equally many rows (those
 with equal values stay together), and the window runs per (key, segment).
 A small table with one row per segment (count, sums, first and last values)
 then supplies the offsets and the neighbours across segment boundaries.
+Keys that are not cut need none of this: their rows are moved once, for the window.
 Segments are derived from the data, so a re-executed task sees the same ones.
 """
 
@@ -26,20 +27,26 @@ DEFAULT_SEGMENT_ROWS = 1_000_000
 CUTS = 127
 
 
-def _segments(df: DataFrame, key: str, first: str, segment_rows: int) -> DataFrame:
+# Keys that are cut at most, the largest first; any other has under a ten-thousandth of the rows.
+MAX_CUT_KEYS = 10_000
+
+
+def _segments(df: DataFrame, key: str, first: str, segment_rows: int, how: str = "left") -> DataFrame:
     """``df`` with a segment number: keys up to ``segment_rows`` rows keep
     segment 0; larger ones are cut at quantiles of their first order column, so
     that one outlying value does not leave most rows in one segment. Equal
-    values share a segment; nulls, which sort first, have their own."""
+    values share a segment; nulls, which sort first, have their own.
+    With ``how="inner"``, only the rows of keys that are cut."""
     v = F.col(first)
     if dict(df.dtypes)[first] in ("timestamp", "timestamp_ntz"):
         v = F.unix_micros(F.col(first).cast("timestamp"))
     x = df.withColumn("_v", v.cast("double"))
-    # At most one key for every ``segment_rows`` rows, so the list is broadcast.
-    large = x.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") > segment_rows).select(key)
+    large = x.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") > segment_rows)
+    large = large.orderBy(F.desc("_cnt"), key).limit(MAX_CUT_KEYS).select(key)
     shares = [i / (CUTS + 1) for i in range(1, CUTS + 1)]
     cuts = x.select(key, "_v").join(F.broadcast(large), key).groupBy(key).agg(F.percentile_approx("_v", shares, 10_000).alias("_cuts"))
-    x = x.join(cuts, key, "left")
+    # At most ``MAX_CUT_KEYS`` rows of ``CUTS`` numbers, however large ``df`` is.
+    x = x.join(F.broadcast(cuts), key, how)
     seg = F.when(F.col("_cuts").isNull(), 0).when(F.col("_v").isNull(), -1).otherwise(F.expr("size(filter(_cuts, c -> c < _v))"))
     return x.withColumn(SEGMENT, seg.cast("int")).drop("_v", "_cuts")
 
@@ -59,10 +66,12 @@ def ordered_scan(
     ``order`` must make rows unique within a key. ``row_number`` names the
     1-based position column; ``lag``/``lead`` map output name -> source column
     (value of the previous/next row of the key); ``running_sum`` maps output
-    name -> source column (sum over this and all earlier rows of the key)."""
+    name -> source column (sum over this and all earlier rows of the key).
+    Rows without a key are left out."""
     lag = lag or {}
     lead = lead or {}
     running_sum = running_sum or {}
+    df = df.where(F.col(key).isNotNull())
     x = _segments(df, key, order[0], segment_rows)
     seg_w = Window.partitionBy(key, SEGMENT).orderBy(*order)
     cum_w = seg_w.rowsBetween(Window.unboundedPreceding, 0)
@@ -82,7 +91,7 @@ def ordered_scan(
         stats_aggs.append(F.min_by(F.col(src), order_struct).alias(f"_first_{out}"))
     for out, src in running_sum.items():
         stats_aggs.append(F.sum(src).alias(f"_sum_{out}"))
-    stats = x.groupBy(key, SEGMENT).agg(*stats_aggs)
+    stats = _segments(df, key, order[0], segment_rows, "inner").groupBy(key, SEGMENT).agg(*stats_aggs)
     sw = Window.partitionBy(key).orderBy(SEGMENT)
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rn_offset")]
@@ -94,14 +103,15 @@ def ordered_scan(
         offsets.append(F.coalesce(F.sum(f"_sum_{out}").over(before), F.lit(0)).alias(f"_off_{out}"))
     stats = stats.select(key, SEGMENT, "_n", *offsets)
 
-    y = x.join(stats, [key, SEGMENT], "inner")
+    # Keys in one piece have no row here: nothing comes before or after it.
+    y = x.join(stats, [key, SEGMENT], "left")
     cols: list[Column] = [F.col(c) for c in df.columns]
     if row_number:
-        cols.append((F.col("_local_rn") + F.col("_rn_offset")).alias(row_number))
+        cols.append((F.col("_local_rn") + F.coalesce("_rn_offset", F.lit(0))).alias(row_number))
     for out in lag:
         cols.append(F.when(F.col("_local_rn") == 1, F.col(f"_prev_{out}")).otherwise(F.col(f"_local_{out}")).alias(out))
     for out in lead:
         cols.append(F.when(F.col("_local_rn") == F.col("_n"), F.col(f"_next_{out}")).otherwise(F.col(f"_local_{out}")).alias(out))
     for out in running_sum:
-        cols.append((F.col(f"_local_{out}") + F.col(f"_off_{out}")).alias(out))
+        cols.append((F.col(f"_local_{out}") + F.coalesce(f"_off_{out}", F.lit(0))).alias(out))
     return y.select(*cols)

@@ -37,12 +37,15 @@ def predictions_by_sample(predictions: DataFrame, model_version: str | None = No
     p = predictions
     if model_version is not None:
         p = p.where(F.col("model_version") == model_version)
-    # Newest first: scan ascending on negated time and id.
-    p = p.withColumn("_t", -F.unix_micros("created_at")).withColumn("_i", -F.col("prediction_id"))
+    # Newest first: scan ascending on negated time and id, which replace both columns while rows are moved.
+    p = p.select(
+        "sample_id", (-F.unix_micros("created_at")).alias("_t"), (-F.col("prediction_id")).alias("_i"),
+        "model_id", "model_version", "predicted_label", "confidence", "error",
+    )
     x = ordered_scan(p, "sample_id", ["_t", "_i"], row_number="position")
     return x.select(
-        "sample_id", F.col("position").cast("int"), "prediction_id", "model_id", "model_version",
-        "predicted_label", "confidence", "error", "created_at",
+        "sample_id", F.col("position").cast("int"), (-F.col("_i")).alias("prediction_id"), "model_id", "model_version",
+        "predicted_label", "confidence", "error", F.timestamp_micros(-F.col("_t")).alias("created_at"),
     )
 
 

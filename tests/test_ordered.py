@@ -35,3 +35,32 @@ def test_an_outlier_leaves_segments_balanced(spark):
     rows = spark.range(1000).selectExpr("1L AS k", "CASE id WHEN 0 THEN -1e15 WHEN 1 THEN NULL ELSE double(id) END AS v")
     sizes = _segments(rows, "k", "v", 100).groupBy(SEGMENT).count().collect()
     assert max(r["count"] for r in sizes) <= 2 * 1000 / (CUTS + 1) and len(sizes) > CUTS
+
+
+def _final_plan(df):
+    """The plan as it ran, after adaptive execution."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+def test_rows_of_small_keys_are_moved_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).selectExpr("id % 70 AS k", "id % 9 AS t", "id")
+        plan = _final_plan(ordered_scan(rows, "k", ["t", "id"], row_number="rn", lag={"prev": "id"}, lead={"next": "id"}))
+        assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+        # Both uses of the cuts of a large key read the same ones.
+        plan = _final_plan(ordered_scan(rows, "k", ["t", "id"], row_number="rn", segment_rows=10))
+        assert "percentile_approx" in plan and plan.count("ReusedExchange") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rows_without_key_are_left_out(spark):
+    rows = [(None, 1, 1), (None, 2, 2), (1, None, 3), (1, 5, 4), (1, 5, 4), (2, None, 5)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, id bigint")
+    for segment_rows in (2, 100):
+        got = ordered_scan(df, "k", ["t", "id"], row_number="rn", running_sum={"sum": "t"}, segment_rows=segment_rows)
+        assert sorted((r.k, r.rn, r.id, r.sum) for r in got.collect() if r.t) == [(1, 2, 4, 5), (1, 3, 4, 10)]
+        assert sorted((r.k, r.rn, r.id) for r in got.collect() if not r.t) == [(1, 1, 3), (2, 1, 5)]

@@ -464,3 +464,19 @@ def test_listing_with_ties_on_customer_orders(spark, sf001):
                  F.col("o_orderdate").cast("timestamp").alias("created_at"))
     rows = ann.samples_with_labels(s, a)
     assert rows.count() == 1502 and rows.where(F.col("label").isNotNull()).count() == 1299
+
+
+def test_prediction_history_keeps_odd_rows(spark):
+    """Newest first; predictions without a time lead, repeated ones keep both rows, and those without a sample are left out."""
+    later = T0 + dt.timedelta(microseconds=1)
+    p = spark.createDataFrame(
+        [(1, 7, 3, "v1", "a", 0.5, None, T0), (2, 7, 3, None, "b", None, "failed", later), (3, 7, 3, "v1", "c", 0.1, None, None),
+         (4, 8, 3, "v1", "d", 0.2, None, T0), (4, 8, 3, "v1", "d", 0.2, None, T0), (5, None, 3, "v1", "e", 0.3, None, T0)],
+        "prediction_id bigint, sample_id bigint, model_id bigint, model_version string, predicted_label string, "
+        "confidence double, error string, created_at timestamp",
+    )
+    history = predictions.predictions_by_sample(p)
+    assert dict(history.dtypes)["created_at"] == "timestamp" and dict(history.dtypes)["prediction_id"] == "bigint"
+    got = sorted((r.sample_id, r.position, r.prediction_id, r.created_at) for r in history.collect())
+    assert got == [(7, 1, 3, None), (7, 2, 2, later), (7, 3, 1, T0), (8, 1, 4, T0), (8, 2, 4, T0)]
+    assert {r.prediction_id for r in predictions.predictions_by_sample(p, "v1").collect()} == {1, 3, 4}
