similarity_search: count the sizes of datasets once

Symptom: similarity_search without a query list read 207 MB of shuffled data for 0.06 GB of input, though it wrote 122 MB.
Evidence: The shuffled embeddings were read three times: for the comparison and for two counts of each dataset's vectors. The counts had different plans, because only one was joined by dataset and so lost vectors without one; Spark could not share them.
Fix: Vectors without a dataset are dropped before both counts, so the plans are equal and the second count reuses the first. The joins dropped these vectors anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 921 -> 662 s, shuffle 1.23 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.52 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 15425 -> 11146 s, shuffle 12.75 -> 12.62 GB, spill 0.16 -> 0.17 GB, read 3.18 -> 3.13 GB, longest task 869 -> 627 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 791 -> 579 s, shuffle 1.23 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.52 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -343,6 +343,9 @@ def _blocked(vectors: DataFrame, group_cols: list[str], block_rows: int) -> Data
 def _tiled(vectors: DataFrame, group_cols: list[str], block_rows: int) -> DataFrame:
     """Attach a block number per group. Blocks are about so large that a tile holds one part in ``MAX_BLOCKS`` squared of all
     pairs, but at most ``LARGEST_BLOCK`` rows: groups are cut, and their vectors copied, only where that spreads the work."""
+    # The joins below drop vectors without a group. Dropped here too, they leave a single plan of the sizes, which then runs once.
+    for name in group_cols:
+        vectors = vectors.where(F.col(name).isNotNull())
     sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     # Exact, so that blocks are the same each time they are computed.
     pairs = sizes.agg(F.sum(F.col("_n").cast("decimal(18,0)") * F.col("_n")).alias("_pairs"))

@@ -201,3 +201,11 @@ def test_a_block_in_pieces_keeps_odd_rows(monkeypatch):
         expected += [(ids[i], j, -s) for s, j in sorted(scores)[:3]]
     got = [(i, j, round(s, 9)) for i, j, s in found.itertuples(index=False)]
     assert sorted(got) == sorted(expected)
+
+
+def test_sizes_of_datasets_are_counted_once(spark):
+    v = _vectors(spark, [*_odd_rows(), (None, 2000, [1.0, 2.0])])
+    found = vectors.similarity_search(v, None, 3, block_rows=16)
+    assert 2000 not in {i for r in found.collect() for i in (r.query_id, r.neighbour_id)}
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("partial_count(1)") == 1
